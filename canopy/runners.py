@@ -209,3 +209,277 @@ def height_imputation(spark: SparkSession, folder: str) -> DataFrame:
 
 def misplaced_trees(spark: SparkSession, folder: str) -> DataFrame:
     return L.misplaced_trees(_landed(spark, folder))
+
+
+# Current state, inventory and space --------------------------------------
+
+def current_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    from canopy.plans import inventory as I
+    return I.current_inventory(_landed(spark, folder))
+
+
+def remarkable_register(spark: SparkSession, folder: str) -> DataFrame:
+    from canopy.plans import inventory as I
+    return I.remarkable_register(I.current_inventory(_landed(spark, folder)))
+
+
+def survey_sample(spark: SparkSession, folder: str) -> DataFrame:
+    from canopy.plans import inventory as I
+    return I.survey_sample(I.current_inventory(_landed(spark, folder)))
+
+
+def tree_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    from canopy.plans import inventory as I
+    return I.tree_change_log(_landed(spark, folder))
+
+
+def neighbor_counts(spark: SparkSession, folder: str) -> DataFrame:
+    from canopy.plans import inventory as I
+    from canopy.plans import spatial as P
+    return P.neighbor_counts(I.current_inventory(_landed(spark, folder)))
+
+
+def neighbor_components(spark: SparkSession, folder: str) -> DataFrame:
+    from canopy.plans import inventory as I
+    from canopy.plans import spatial as P
+    from canopy.session import checkpoint_root
+    checkpoint_root(spark)
+    return P.neighbor_components(I.current_inventory(_landed(spark, folder)))
+
+
+def location_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    from canopy.plans import inventory as I
+    from canopy.plans import models as M
+    return M.location_clusters(I.current_inventory(_landed(spark, folder)))
+
+
+def remarkable_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    from canopy.plans import inventory as I
+    from canopy.plans import models as M
+    return M.remarkable_classifier(I.current_inventory(_landed(spark, folder)))
+
+
+# Topic and pages ---------------------------------------------------------
+
+def _messages(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "tree_messages")
+
+
+def _pages(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "tree_pages")
+
+
+def parse_messages(spark: SparkSession, folder: str) -> DataFrame:
+    from canopy.plans import topic as T
+    return T.parsed_messages(_messages(spark, folder))
+
+
+def message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    from canopy.plans import topic as T
+    return T.message_quarantine(_messages(spark, folder))
+
+
+def json_field_census(spark: SparkSession, folder: str) -> DataFrame:
+    from canopy.plans import topic as T
+    return T.json_field_census(_messages(spark, folder))
+
+
+def topic_offset_audit(spark: SparkSession, folder: str) -> DataFrame:
+    from canopy.plans import topic as T
+    return T.topic_offset_audit(_messages(spark, folder))
+
+
+def late_messages(spark: SparkSession, folder: str) -> DataFrame:
+    from canopy.plans import topic as T
+    return T.late_messages(_messages(spark, folder))
+
+
+def unlanded_messages(spark: SparkSession, folder: str) -> DataFrame:
+    from canopy.plans import topic as T
+    return T.unlanded_messages(_messages(spark, folder), _landed(spark, folder))
+
+
+def explode_pages(spark: SparkSession, folder: str) -> DataFrame:
+    from canopy.plans import pages as P
+    return P.explode_pages(_pages(spark, folder))
+
+
+def page_fetch_errors(spark: SparkSession, folder: str) -> DataFrame:
+    from canopy.plans import pages as P
+    return P.page_fetch_errors(_pages(spark, folder))
+
+
+def page_offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    from canopy.plans import pages as P
+    return P.page_offset_gaps(_pages(spark, folder))
+
+
+def page_overlap_audit(spark: SparkSession, folder: str) -> DataFrame:
+    from canopy.plans import pages as P
+    return P.page_overlap_audit(_pages(spark, folder))
+
+
+def unpublished_records(spark: SparkSession, folder: str) -> DataFrame:
+    from canopy.plans import pages as P
+    return P.unpublished_records(_pages(spark, folder), _messages(spark, folder))
+
+
+# Jobs that write ---------------------------------------------------------
+
+# Second run time, for jobs that write two runs.
+NEXT_RUN_TS = datetime(2024, 9, 3, 0, 0, 0, tzinfo=timezone.utc)
+
+
+def _topic_table(spark: SparkSession, folder: str) -> DataFrame:
+    from canopy.sources.topic import topic_scan
+    return topic_scan(spark, "tree_messages", fmt="parquet",
+                      path=f"{folder.rstrip('/')}/tree_messages.parquet")
+
+
+def landing_job(spark: SparkSession, folder: str) -> DataFrame:
+    from canopy.plans import jobs as J
+    from canopy.schemas import LANDING_SCHEMA
+    from canopy.session import work_folder
+    from canopy.sources.landing import landing_scan
+    path = work_folder(spark, "landing")
+    J.landing_job(_topic_table(spark, folder), path)
+    return landing_scan(spark, path, LANDING_SCHEMA)
+
+
+def report_job(spark: SparkSession, folder: str) -> DataFrame:
+    from canopy.plans import jobs as J
+    from canopy.session import work_folder
+    sink = J.parquet_history_sink(work_folder(spark, "histories"))
+    return J.report_job(_landed(spark, folder), RUN_TS, sink)
+
+
+def output_contract(spark: SparkSession, folder: str) -> DataFrame:
+    from canopy.plans import jobs as J
+    return J.output_contract(_landed(spark, folder), RUN_TS)
+
+
+def encode_records(spark: SparkSession, folder: str) -> DataFrame:
+    from canopy.plans import jobs as J
+    return J.encode_records(_landed(spark, folder))
+
+
+def page_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish page records to a file-backed topic and read them back."""
+    from pyspark.sql import functions as F
+    from canopy.plans import jobs as J
+    from canopy.session import work_folder
+    from canopy.sources.topic import topic_publish
+    path = work_folder(spark, "topic")
+    J.page_ingest(_pages(spark, folder),
+                  lambda msgs: topic_publish(msgs, "tree_pages", fmt="parquet", path=path))
+    topic = spark.read.parquet(path)
+    def header(name):
+        return F.filter("headers", lambda x: x["key"] == F.lit(name))[0]["value"].cast("string")
+
+    header = {h: header(h) for h in ("page_id", "pos")}
+    return topic.select(header["page_id"].cast("long").alias("page_id"),
+                        header["pos"].cast("int").alias("pos"),
+                        F.col("value").cast("string").alias("value"))
+
+
+def end_to_end_run(spark: SparkSession, folder: str) -> DataFrame:
+    from canopy.plans import jobs as J
+    from canopy.schemas import LANDED_SCHEMA, LANDING_SCHEMA
+    from canopy.session import work_folder
+    from canopy.sources.landing import landing_scan
+    from canopy.sources.topic import topic_publish
+    from pyspark.sql import functions as F
+    topic, landing = work_folder(spark, "topic"), work_folder(spark, "landing")
+    sink = J.parquet_history_sink(work_folder(spark, "histories"))
+
+    def read_landing():
+        rows = landing_scan(spark, landing, LANDING_SCHEMA)
+        return rows.withColumn("landed_at", F.lit(RUN_TS).cast(LANDED_SCHEMA["landed_at"].dataType))
+
+    return J.end_to_end_run(
+        _pages(spark, folder),
+        lambda msgs: topic_publish(msgs, "tree_pages", fmt="parquet", path=topic),
+        lambda: spark.read.parquet(topic), landing, read_landing, RUN_TS, sink)
+
+
+def history_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    from canopy.plans import jobs as J
+    from canopy.session import work_folder
+    path = work_folder(spark, "backfill")
+    J.history_backfill(_landed(spark, folder), path)
+    return spark.read.parquet(path).select("snapshot_day", "arrondissement", "total_trees",
+                                           "remarkable_trees")
+
+
+def history_partition_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the remarkable report for one run, repeat it, then a second run."""
+    from canopy.plans import reports as Q
+    from canopy.session import work_folder
+    from canopy.sources.history import history_scan, history_write_run
+    path = work_folder(spark, "remarkable_history")
+    landed = _landed(spark, folder)
+    for ts in (RUN_TS, RUN_TS, NEXT_RUN_TS):
+        history_write_run(Q.trees_remarkable_stats(landed, ts), path)
+    return history_scan(spark, path).select("arrondissement", "total_trees",
+                                            "remarkable_trees", "timestamp")
+
+
+def history_jdbc_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the district report to a SQL table in an in-process database."""
+    import uuid
+    from canopy.plans import jobs as J
+    from canopy.plans import reports as Q
+    from canopy.sources.history import jdbc_append, jdbc_scan
+    table = "trees_by_arrondissement"
+    url = f"jdbc:derby:memory:canopy_{uuid.uuid4().hex[:12]};create=true"
+    report = Q.trees_by_arrondissement(_landed(spark, folder), RUN_TS)
+    J.sql_history_append(report, table, url)
+    return jdbc_scan(spark, url, table)
+
+
+def landing_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    from canopy.schemas import LANDED_SCHEMA
+    from canopy.session import work_folder
+    from canopy.sources.landing import csv_append, csv_scan
+    path = work_folder(spark, "landing_csv")
+    csv_append(_landed(spark, folder), path)
+    return csv_scan(spark, path, LANDED_SCHEMA)
+
+
+def inventory_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the landing table into an inventory: all days before the last
+    landing day, then the last day, then the last day again."""
+    from pyspark.sql import functions as F
+    from canopy.plans import inventory as I
+    from canopy.session import work_folder
+    landed = _landed(spark, folder)
+    day = F.to_date("landed_at")
+    last_day = landed.agg(F.max(day)).first()[0]
+    inv, ver = I.empty_inventory(spark)
+    for batch in (landed.where(day < F.lit(last_day)), landed.where(day == F.lit(last_day)),
+                  landed.where(day == F.lit(last_day))):
+        inv, ver = I.merge_inventory(inv, ver, batch)
+        inv_path, ver_path = work_folder(spark, "inventory"), work_folder(spark, "versions")
+        inv.write.mode("overwrite").parquet(inv_path)
+        ver.write.mode("overwrite").parquet(ver_path)
+        inv, ver = spark.read.parquet(inv_path), spark.read.parquet(ver_path)
+    return I.inventory_view(inv, ver)
+
+
+def incremental_page_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the request log month by month, publishing only source rows
+    not yet published; the published rows are the saved position."""
+    from pyspark.sql import functions as F
+    from canopy.plans import pages as P
+    from canopy.session import work_folder
+    pages = _pages(spark, folder)
+    month = F.date_trunc("month", "fetched_at")
+    months = [r[0] for r in pages.select(month.alias("m")).distinct().orderBy("m").collect()]
+    path = work_folder(spark, "published")
+    published = spark.createDataFrame([], "source_offset long, value string")
+    published.write.mode("overwrite").parquet(path)
+    for m in months:
+        batch = pages.where(month == F.lit(m))
+        fresh = P.new_positions(batch, spark.read.parquet(path))
+        fresh.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
