@@ -483,3 +483,77 @@ def incremental_page_ingest(spark: SparkSession, folder: str) -> DataFrame:
         fresh = P.new_positions(batch, spark.read.parquet(path))
         fresh.write.mode("append").parquet(path)
     return spark.read.parquet(path)
+
+
+# Streams -----------------------------------------------------------------
+# Each stream reads the stored topic table of ``folder`` as a file stream,
+# runs to the end of the available data, then runs again from its
+# checkpoint, which must add nothing, and returns what its sink holds.
+
+def _topic_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from canopy.sources.topic import topic_stream
+    return topic_stream(spark, "tree_messages", fmt="parquet", path=folder,
+                        options={"pathGlobFilter": "tree_messages.parquet"})
+
+
+def _twice(start) -> None:
+    for _ in range(2):
+        start()
+
+
+def incremental_landing(spark: SparkSession, folder: str) -> DataFrame:
+    from canopy.session import work_folder
+    from canopy.streaming import queries as Z
+    out, ck = work_folder(spark, "stream_landing"), work_folder(spark, "ck")
+    _twice(lambda: Z.incremental_landing(_topic_stream(spark, folder), out, ck))
+    return spark.read.parquet(out)
+
+
+def streaming_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    from canopy.session import work_folder
+    from canopy.streaming import queries as Z
+    land, bad, ck = (work_folder(spark, "stream_landing"), work_folder(spark, "quarantine"),
+                     work_folder(spark, "ck"))
+    _twice(lambda: Z.streaming_quarantine(_topic_stream(spark, folder), land, bad, ck))
+    return spark.read.parquet(bad).drop(Z.BATCH_COLUMN)
+
+
+def streaming_district_counts(spark: SparkSession, folder: str) -> DataFrame:
+    from canopy.session import work_folder
+    from canopy.streaming import queries as Z
+    out, ck = work_folder(spark, "district_counts"), work_folder(spark, "ck")
+    _twice(lambda: Z.streaming_district_counts(_topic_stream(spark, folder), out, ck))
+    return Z.read_district_counts(spark, out)
+
+
+def streaming_top_species(spark: SparkSession, folder: str) -> DataFrame:
+    from canopy.session import work_folder
+    from canopy.streaming import queries as Z
+    out, ck = work_folder(spark, "species_counts"), work_folder(spark, "ck")
+    _twice(lambda: Z.streaming_species_counts(_topic_stream(spark, folder), out, ck))
+    return Z.read_top_species(spark, out)
+
+
+def streaming_arrivals_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    from canopy.session import work_folder
+    from canopy.streaming import queries as Z
+    out, ck = work_folder(spark, "arrivals"), work_folder(spark, "ck")
+    _twice(lambda: Z.streaming_arrivals_hourly(_topic_stream(spark, folder), out, ck))
+    return Z.read_arrivals_hourly(spark, out)
+
+
+def streaming_dedup_messages(spark: SparkSession, folder: str) -> DataFrame:
+    from canopy.session import work_folder
+    from canopy.streaming import queries as Z
+    out, ck = work_folder(spark, "dedup"), work_folder(spark, "ck")
+    _twice(lambda: Z.streaming_dedup_messages(_topic_stream(spark, folder), out, ck))
+    return Z.read_dedup_messages(spark, out)
+
+
+def streaming_inventory_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    from canopy.session import checkpoint_root, work_folder
+    from canopy.streaming import queries as Z
+    checkpoint_root(spark)
+    out, ck = work_folder(spark, "tree_table"), work_folder(spark, "ck")
+    _twice(lambda: Z.streaming_inventory_upsert(_topic_stream(spark, folder), out, ck))
+    return Z.read_inventory_table(spark, out)
