@@ -202,3 +202,38 @@ def sql_history_append(report: DataFrame, table: str, url: str,
     if url.startswith("jdbc:derby:"):
         types = ", ".join(p for p in types.split(", ") if "VARCHAR" not in p and "TIMESTAMP" not in p)
     jdbc_append(conform(report, table), url, table, properties, column_types=types)
+
+
+# Reference SQL (DuckDB) --------------------------------------------------
+
+REPORT_JOB_SQL = """
+SELECT 'trees_by_arrondissement' AS table_name,
+       (SELECT count(*) FROM (SELECT arrondissement FROM landed_trees GROUP BY 1)) AS rows_written
+UNION ALL SELECT 'trees_by_species',
+       least(50, (SELECT count(*) FROM (SELECT espece FROM landed_trees GROUP BY 1)))
+UNION ALL SELECT 'trees_height_stats',
+       (SELECT count(*) FROM (SELECT espece FROM landed_trees WHERE hauteurenm IS NOT NULL
+                              GROUP BY 1 HAVING count(*) > 5))
+UNION ALL SELECT 'trees_remarkable_stats',
+       (SELECT count(*) FROM (SELECT arrondissement FROM landed_trees GROUP BY 1))
+UNION ALL SELECT 'trees_geo_data',
+       (SELECT count(*) FROM landed_trees WHERE lat IS NOT NULL AND lon IS NOT NULL)
+"""
+
+HISTORY_PARTITION_WRITE_SQL = """
+SELECT arrondissement, count(*) AS total_trees,
+       count(*) FILTER (WHERE remarquable = 'OUI') AS remarkable_trees, t AS "timestamp"
+FROM landed_trees,
+     (VALUES (TIMESTAMPTZ '2024-09-02 00:00:00+00'), (TIMESTAMPTZ '2024-09-03 00:00:00+00')) v(t)
+GROUP BY arrondissement, t
+"""
+
+HISTORY_JDBC_APPEND_SQL = """
+SELECT arrondissement, CAST(count(*) AS INTEGER) AS total_trees,
+       TIMESTAMPTZ '2024-09-02 00:00:00+00' AS "timestamp"
+FROM landed_trees GROUP BY arrondissement
+"""
+
+LANDING_CSV_EXPORT_SQL = """
+SELECT * FROM landed_trees
+"""

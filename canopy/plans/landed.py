@@ -335,3 +335,230 @@ def history_backfill_rows(landed: DataFrame) -> DataFrame:
 
 
 LANDING_PROFILE_COLUMNS = LANDED_COLUMNS
+
+
+# Reference SQL (DuckDB, over the stored tables registered as views) -------
+
+LANDING_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) AS total_rows, count(*) - count({c}) AS null_count, "
+    f"count(DISTINCT CAST({c} AS VARCHAR)) AS distinct_values FROM landed_trees"
+    for c in LANDED_COLUMNS)
+
+MEASURE_ANOMALIES_SQL = """
+WITH f AS (
+  SELECT CASE WHEN circonferenceencm IS NULL THEN 'missing' WHEN isnan(circonferenceencm) THEN 'nan'
+              WHEN circonferenceencm = 0 THEN 'zero' WHEN circonferenceencm < 0 THEN 'negative'
+              WHEN circonferenceencm > 2000 THEN 'too_large' ELSE 'ok' END AS c,
+         CASE WHEN hauteurenm IS NULL THEN 'missing' WHEN isnan(hauteurenm) THEN 'nan'
+              WHEN hauteurenm = 0 THEN 'zero' WHEN hauteurenm < 0 THEN 'negative'
+              WHEN hauteurenm > 60 THEN 'too_large' ELSE 'ok' END AS h
+  FROM landed_trees)
+SELECT 'circonferenceencm' AS measure, c AS flag, count(*) AS rows FROM f GROUP BY c
+UNION ALL SELECT 'hauteurenm', h, count(*) FROM f GROUP BY h
+"""
+
+COORDINATE_VALIDATION_SQL = """
+SELECT CASE
+  WHEN lon IS NULL OR lat IS NULL OR isnan(lon) OR isnan(lat) THEN 'missing'
+  WHEN lon = 0 AND lat = 0 THEN 'zero'
+  WHEN NOT (lon BETWEEN 3.0 AND 3.25 AND lat BETWEEN 47.2 AND 47.4)
+       AND lat BETWEEN 3.0 AND 3.25 AND lon BETWEEN 47.2 AND 47.4 THEN 'swapped'
+  WHEN NOT (lon BETWEEN 3.0 AND 3.25 AND lat BETWEEN 47.2 AND 47.4) THEN 'outside'
+  ELSE 'ok' END AS status, count(*) AS rows
+FROM landed_trees GROUP BY status
+"""
+
+DISTRICT_MEASURE_STATS_SQL = """
+WITH u AS (
+  SELECT arrondissement,
+         CASE WHEN NOT isnan(hauteurenm) AND hauteurenm > 0 THEN hauteurenm END AS h,
+         CASE WHEN NOT isnan(circonferenceencm) AND circonferenceencm > 0 THEN circonferenceencm END AS c
+  FROM landed_trees)
+SELECT arrondissement, count(*) AS rows, count(h) AS measured_heights, avg(h) AS avg_height,
+       min(h) AS min_height, max(h) AS max_height, count(c) AS measured_circumferences,
+       avg(c) AS avg_circumference
+FROM u GROUP BY arrondissement
+"""
+
+SIZE_CLASS_HISTOGRAM_SQL = """
+SELECT arrondissement,
+       CASE WHEN NOT isnan(circonferenceencm) AND circonferenceencm >= 0
+            THEN CAST(floor(circonferenceencm / 50) * 50 AS BIGINT) END AS size_class,
+       count(*) AS rows
+FROM landed_trees GROUP BY ALL
+"""
+
+STAGE_BY_SPECIES_ROLLUP_SQL = """
+SELECT espece, stadedeveloppement,
+       CAST(grouping(espece) + grouping(stadedeveloppement) AS INTEGER) AS level, count(*) AS rows
+FROM landed_trees GROUP BY ROLLUP (espece, stadedeveloppement)
+"""
+
+DISTRICT_BOUNDING_BOXES_SQL = """
+SELECT arrondissement, count(*) AS located, min(lon) AS min_lon, max(lon) AS max_lon,
+       min(lat) AS min_lat, max(lat) AS max_lat, avg(lon) AS avg_lon, avg(lat) AS avg_lat
+FROM landed_trees WHERE NOT isnan(lon) AND NOT isnan(lat) GROUP BY arrondissement
+"""
+
+SPECIES_SHARE_BY_DISTRICT_SQL = """
+WITH p AS (SELECT arrondissement, espece, count(*) AS rows FROM landed_trees GROUP BY ALL)
+SELECT arrondissement, espece, rows,
+       rows / sum(rows) OVER (PARTITION BY arrondissement) AS share
+FROM p
+"""
+
+DISTRICT_SPECIES_TOP5_SQL = """
+WITH p AS (SELECT arrondissement, espece, count(*) AS rows FROM landed_trees
+           WHERE espece IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY arrondissement
+                                         ORDER BY rows DESC, espece ASC) AS INTEGER) AS rank FROM p)
+SELECT arrondissement, rank, espece, rows FROM r WHERE rank <= 5
+"""
+
+SPECIES_DIVERSITY_BY_DISTRICT_SQL = """
+WITH p AS (SELECT arrondissement, espece, count(*) AS c FROM landed_trees
+           WHERE espece IS NOT NULL GROUP BY ALL)
+SELECT arrondissement, sum(c) AS rows, count(*) AS species,
+       ln(sum(c)) - sum(c * ln(c)) / sum(c) AS shannon
+FROM p GROUP BY arrondissement
+"""
+
+GRID_DENSITY_SQL = """
+SELECT CAST(floor(lon * 1000.0) AS BIGINT) AS cell_x, CAST(floor(lat * 1000.0) AS BIGINT) AS cell_y,
+       count(*) AS rows, count(DISTINCT idbase) AS trees
+FROM landed_trees WHERE NOT isnan(lon) AND NOT isnan(lat) GROUP BY ALL
+"""
+
+DUPLICATE_LOCATIONS_SQL = """
+SELECT lon, lat, count(DISTINCT idbase) AS trees FROM landed_trees
+WHERE idbase IS NOT NULL AND NOT isnan(lon) AND NOT isnan(lat)
+GROUP BY lon, lat HAVING count(DISTINCT idbase) > 1
+"""
+
+SITE_REUSE_SQL = """
+SELECT idemplacement, count(DISTINCT idbase) AS trees, count(*) AS rows FROM landed_trees
+WHERE idemplacement IS NOT NULL GROUP BY idemplacement HAVING count(DISTINCT idbase) > 1
+"""
+
+STREET_COUNTS_SQL = r"""
+WITH s AS (
+  SELECT idbase, upper(regexp_replace(regexp_replace(regexp_extract(adresse, '^[^,\r\n]*'),
+                 '^[0-9]+\s+', ''), '^\s+|\s+$', '', 'g')) AS street
+  FROM landed_trees)
+SELECT NULLIF(street, '') AS street, count(*) AS rows, count(DISTINCT idbase) AS trees
+FROM s GROUP BY 1
+"""
+
+SPECIES_NAME_CANONICAL_SQL = r"""
+WITH c AS (SELECT espece, NULLIF(trim(regexp_replace(lower(replace(nfc_normalize(espece), '×', 'x')),
+                                                     '\s+', ' ', 'g')), '') AS canonical_espece
+           FROM landed_trees)
+SELECT canonical_espece, count(*) AS rows, count(DISTINCT espece) AS spellings
+FROM c GROUP BY canonical_espece
+"""
+
+DISTRICT_NAME_CANONICAL_SQL = r"""
+WITH c AS (SELECT arrondissement,
+                  NULLIF(trim(regexp_replace(upper(replace(nfc_normalize(arrondissement), '×', 'x')),
+                                             '\s+', ' ', 'g')), '') AS canonical_arrondissement
+           FROM landed_trees)
+SELECT canonical_arrondissement, count(*) AS rows, count(DISTINCT arrondissement) AS spellings
+FROM c GROUP BY canonical_arrondissement
+"""
+
+GENUS_SPECIES_CONFLICTS_SQL = r"""
+WITH c AS (
+  SELECT NULLIF(trim(regexp_replace(lower(replace(nfc_normalize(espece), '×', 'x')), '\s+', ' ', 'g')), '')
+           AS canonical_espece,
+         NULLIF(trim(regexp_replace(lower(nfc_normalize(genre)), '\s+', ' ', 'g')), '') AS canonical_genre
+  FROM landed_trees)
+SELECT canonical_espece, count(DISTINCT canonical_genre) AS genera, count(*) AS rows
+FROM c WHERE canonical_espece IS NOT NULL GROUP BY canonical_espece
+HAVING count(DISTINCT canonical_genre) > 1
+"""
+
+REMARKABLE_STATS_NORMALIZED_SQL = r"""
+WITH c AS (
+  SELECT NULLIF(trim(regexp_replace(upper(replace(nfc_normalize(arrondissement), '×', 'x')),
+                                    '\s+', ' ', 'g')), '') AS canonical_arrondissement,
+         coalesce(lower(regexp_replace(remarquable, '^\s+|\s+$', '', 'g')) = 'oui', false) AS yes
+  FROM landed_trees)
+SELECT canonical_arrondissement, count(*) AS total_trees, count(*) FILTER (WHERE yes) AS remarkable_trees
+FROM c GROUP BY canonical_arrondissement
+"""
+
+APPROX_HEAVY_SPECIES_SQL = """
+SELECT espece, count(*) AS est_rows FROM landed_trees WHERE espece IS NOT NULL
+GROUP BY espece HAVING count(*) >= 0.01 * (SELECT count(*) FROM landed_trees)
+"""
+
+REPLAY_OVERCOUNT_SQL = """
+WITH r AS (SELECT CAST(timezone('UTC', landed_at) AS DATE) AS day, idbase FROM landed_trees),
+per_day AS (SELECT day, count(*) AS rows, count(DISTINCT idbase) AS trees FROM r GROUP BY day),
+firsts AS (SELECT day, count(*) AS new_trees FROM
+             (SELECT idbase, min(day) AS day FROM r WHERE idbase IS NOT NULL GROUP BY idbase)
+           GROUP BY day),
+j AS (SELECT p.day, p.rows, p.trees, coalesce(f.new_trees, 0) AS new_trees
+      FROM per_day p LEFT JOIN firsts f ON p.day = f.day)
+SELECT day, rows, trees, new_trees,
+       CAST(sum(rows) OVER (ORDER BY day) AS BIGINT) AS cumulative_rows,
+       CAST(sum(new_trees) OVER (ORDER BY day) AS BIGINT) AS cumulative_trees
+FROM j
+"""
+
+LANDING_RUN_SESSIONS_SQL = """
+WITH t AS (SELECT DISTINCT landed_at FROM landed_trees WHERE landed_at IS NOT NULL),
+s AS (SELECT landed_at, CASE WHEN lag(landed_at) OVER (ORDER BY landed_at) IS NULL
+                              OR landed_at - lag(landed_at) OVER (ORDER BY landed_at) > INTERVAL 30 MINUTE
+                         THEN 1 ELSE 0 END AS start FROM t),
+g AS (SELECT landed_at, sum(start) OVER (ORDER BY landed_at) AS run FROM s)
+SELECT min(l.landed_at) AS run_start, max(l.landed_at) AS run_end, count(*) AS rows,
+       count(DISTINCT l.idbase) AS trees
+FROM landed_trees l JOIN g ON l.landed_at = g.landed_at GROUP BY g.run
+"""
+
+HEIGHT_CIRCUMFERENCE_FIT_SQL = """
+WITH r AS (SELECT espece, hauteurenm AS h, circonferenceencm AS c FROM landed_trees
+           WHERE espece IS NOT NULL AND NOT isnan(hauteurenm) AND hauteurenm > 0
+             AND NOT isnan(circonferenceencm) AND circonferenceencm > 0)
+SELECT espece, count(*) AS n, regr_slope(h, c) AS slope, regr_intercept(h, c) AS intercept,
+       regr_r2(h, c) AS r2
+FROM r GROUP BY espece HAVING count(*) >= 10 AND min(c) < max(c)
+"""
+
+HEIGHT_IMPUTATION_SQL = f"""
+WITH fit AS ({HEIGHT_CIRCUMFERENCE_FIT_SQL})
+SELECT l.idbase, l.landed_at, l.espece, l.circonferenceencm,
+       f.intercept + f.slope * l.circonferenceencm AS imputed_height
+FROM landed_trees l JOIN fit f ON l.espece = f.espece
+WHERE (l.hauteurenm IS NULL OR isnan(l.hauteurenm) OR l.hauteurenm = 0)
+  AND NOT isnan(l.circonferenceencm) AND l.circonferenceencm > 0
+"""
+
+MISPLACED_TREES_SQL = """
+WITH p AS (SELECT * FROM landed_trees WHERE arrondissement IS NOT NULL
+             AND NOT isnan(lon) AND NOT isnan(lat)),
+c AS (SELECT arrondissement, median(lon) AS c_lon, median(lat) AS c_lat FROM p GROUP BY arrondissement),
+d AS (SELECT p.idbase, p.landed_at, p.arrondissement, p.lon, p.lat,
+             2 * 6371.0 * asin(sqrt(least(1.0,
+               pow(sin((radians(c.c_lat) - radians(p.lat)) / 2), 2)
+               + cos(radians(p.lat)) * cos(radians(c.c_lat))
+                 * pow(sin((radians(c.c_lon) - radians(p.lon)) / 2), 2)))) AS distance_km
+      FROM p JOIN c ON p.arrondissement = c.arrondissement)
+SELECT * FROM d WHERE distance_km > 5.0
+"""
+
+HISTORY_BACKFILL_SQL = """
+WITH r AS (SELECT CAST(timezone('UTC', landed_at) AS DATE) AS day, arrondissement, remarquable
+           FROM landed_trees),
+days AS (SELECT DISTINCT day FROM r),
+firsts AS (SELECT arrondissement, min(day) AS first_day FROM r GROUP BY arrondissement),
+daily AS (SELECT day, arrondissement, count(*) AS n,
+                 count(*) FILTER (WHERE remarquable = 'OUI') AS k FROM r GROUP BY ALL),
+grid AS (SELECT d.day, f.arrondissement FROM days d JOIN firsts f ON d.day >= f.first_day)
+SELECT g.day AS snapshot_day, g.arrondissement,
+       CAST(sum(coalesce(x.n, 0)) OVER w AS BIGINT) AS total_trees,
+       CAST(sum(coalesce(x.k, 0)) OVER w AS BIGINT) AS remarkable_trees
+FROM grid g LEFT JOIN daily x ON g.day = x.day AND g.arrondissement IS NOT DISTINCT FROM x.arrondissement
+WINDOW w AS (PARTITION BY g.arrondissement ORDER BY g.day)
+"""

@@ -18,9 +18,12 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def build_session(app_name: str = "canopy", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """A session with the settings every job here assumes: UTC, AQE on, no UI."""
     builder = SparkSession.builder.appName(app_name)
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_KEY, checkpoint_dir)
     if master:
         builder = builder.master(master)
     builder = (builder
@@ -47,19 +50,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     session without the setting is an error, since a machine-local folder
     would not be visible to the executors.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if jdir.isDefined():
-            root = jdir.get()
+    sc = spark.sparkContext
+    current = sc._jsc.sc().getCheckpointDir()
+    if current.isDefined():
+        return current.get()
+    root = sc.getConf().get(CHECKPOINT_KEY, None)
     if not root:
         if not _is_local(spark):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="canopy-work-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    sc.setCheckpointDir(root)
+    return sc._jsc.sc().getCheckpointDir().get()
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
