@@ -204,7 +204,7 @@ def sql_history_append(report: DataFrame, table: str, url: str,
     jdbc_append(conform(report, table), url, table, properties, column_types=types)
 
 
-# Reference SQL (DuckDB) --------------------------------------------------
+# Answer SQL (DuckDB) -----------------------------------------------------
 
 REPORT_JOB_SQL = """
 SELECT 'trees_by_arrondissement' AS table_name,

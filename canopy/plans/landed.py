@@ -337,7 +337,7 @@ def history_backfill_rows(landed: DataFrame) -> DataFrame:
 LANDING_PROFILE_COLUMNS = LANDED_COLUMNS
 
 
-# Reference SQL (DuckDB, over the stored tables registered as views) -------
+# Answer SQL (DuckDB, over the stored tables registered as views) ----------
 
 LANDING_PROFILE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, count(*) AS total_rows, count(*) - count({c}) AS null_count, "
