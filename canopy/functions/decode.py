@@ -84,14 +84,27 @@ def page_results(body: Column) -> Column:
     return F.from_json(body, PAGE_SCHEMA).getField("results")
 
 
+def bare_non_finite(text: Column) -> Column:
+    """Write NaN and infinities of the numeric wire fields as bare tokens.
+
+    Spark's JSON writer quotes them, which would turn a number into a string;
+    the reader accepts the bare tokens, so the value round-trips unchanged.
+    """
+    return F.regexp_replace(
+        text, r'(?<!\\)"(circonferenceencm|hauteurenm|lon|lat)":"(NaN|Infinity|-Infinity)"',
+        '"$1":$2')
+
+
 def explode_results(pages: DataFrame, body: str = "body", keep: list[str] | None = None) -> DataFrame:
     """One row per element of each page's results array: keep..., pos, element.
 
-    A missing, non-array or empty results field gives no rows.
+    A missing, non-array or empty results field gives no rows.  Elements are
+    JSON texts as Spark's reader re-writes them (compact, key order kept).
     """
     keep = keep or []
     return (pages.select(*keep, page_results(F.col(body)).alias("_results"))
-            .select(*keep, F.posexplode("_results").alias("pos", "element")))
+            .select(*keep, F.posexplode("_results").alias("pos", "element"))
+            .withColumn("element", bare_non_finite(F.col("element"))))
 
 
 def encode_record(landed: DataFrame) -> DataFrame:
@@ -104,11 +117,7 @@ def encode_record(landed: DataFrame) -> DataFrame:
     point = F.when(F.col("lon").isNull() & F.col("lat").isNull(), F.lit(None)).otherwise(
         F.struct(F.col("lon").alias("lon"), F.col("lat").alias("lat")))
     rec = F.struct(*[F.col(n) for n in SCALAR_FIELDS], point.alias("geo_point_2d"))
-    text = F.to_json(rec, {"ignoreNullFields": "false"})
-    # Jackson quotes NaN and infinities; numeric fields get the bare token back.
-    text = F.regexp_replace(
-        text, r'(?<!\\)"(circonferenceencm|hauteurenm|lon|lat)":"(NaN|Infinity|-Infinity)"',
-        '"$1":$2')
+    text = bare_non_finite(F.to_json(rec, {"ignoreNullFields": "false"}))
     return landed.select(F.encode(text, "UTF-8").alias("value"))
 
 

@@ -110,3 +110,68 @@ def new_positions(pages: DataFrame, published: DataFrame) -> DataFrame:
     each source row, minus the rows ``published`` already holds."""
     return first_copy_per_position(pages).join(
         published.select("source_offset"), "source_offset", "left_anti")
+
+
+# Answer SQL (DuckDB) -----------------------------------------------------
+
+# Pages whose body is one JSON object with a results array, and its length.
+PAGE_RESULTS_CTE = """
+pg AS (SELECT *, CASE WHEN body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'
+                       AND json_type(body, '$.results') = 'ARRAY'
+                      THEN CAST(json_array_length(body, '$.results') AS BIGINT) END AS n
+       FROM tree_pages)
+"""
+
+# Elements of every usable page, JSON null elements as NULL.
+PAGE_ELEMENTS_CTE = f"""
+{PAGE_RESULTS_CTE},
+el AS (SELECT page_id, page_offset, fetched_at, http_status, CAST(i AS INTEGER) AS pos,
+              CASE WHEN json_type(body, '$.results[' || i || ']') = 'NULL' THEN NULL
+                   ELSE CAST(json_extract(body, '$.results[' || i || ']') AS VARCHAR) END AS element
+       FROM pg, range(0, coalesce(n, 0)) r(i) WHERE n > 0)
+"""
+
+EXPLODE_PAGES_SQL = f"""
+WITH {PAGE_ELEMENTS_CTE}
+SELECT page_id, pos, element FROM el
+"""
+
+PAGE_INGEST_SQL = f"""
+WITH {PAGE_ELEMENTS_CTE}
+SELECT page_id, pos, element AS value FROM el WHERE http_status = 200
+"""
+
+PAGE_FETCH_ERRORS_SQL = f"""
+WITH {PAGE_RESULTS_CTE}
+SELECT CAST(timezone('UTC', fetched_at) AS DATE) AS day, http_status, count(*) AS pages,
+       count(*) FILTER (WHERE n IS NULL) AS unusable, count(*) FILTER (WHERE n = 0) AS empty
+FROM pg GROUP BY ALL
+"""
+
+PAGE_OFFSET_GAPS_SQL = f"""
+WITH {PAGE_RESULTS_CTE},
+c AS (SELECT DISTINCT page_offset + i AS p FROM pg, range(0, coalesce(n, 0)) r(i)
+      WHERE http_status = 200 AND n > 0),
+l AS (SELECT p, lag(p) OVER (ORDER BY p) AS prev FROM c)
+SELECT prev + 1 AS gap_start, p - 1 AS gap_end, p - prev - 1 AS size FROM l WHERE p - prev > 1
+"""
+
+INCREMENTAL_PAGE_INGEST_SQL = f"""
+WITH {PAGE_ELEMENTS_CTE}
+SELECT page_offset + pos AS source_offset, arg_min(element, (fetched_at, page_id)) AS value
+FROM el WHERE http_status = 200 GROUP BY 1
+"""
+
+UNPUBLISHED_RECORDS_SQL = f"""
+WITH {PAGE_ELEMENTS_CTE},
+rec AS (SELECT page_id, json_extract_string(element, '$.idbase') AS idbase FROM el
+        WHERE http_status = 200 AND json_type(element) = 'OBJECT'
+          AND json_type(element, '$.idbase') = 'VARCHAR'),
+msg AS (SELECT DISTINCT idbase FROM (
+  SELECT json_extract_string(j, '$.idbase') AS idbase FROM (
+    SELECT CASE WHEN try(decode(value)) IS NOT NULL AND json_valid(try(decode(value)))
+                 AND json_type(try(decode(value))) = 'OBJECT' THEN try(decode(value)) END AS j
+    FROM tree_messages)) WHERE idbase IS NOT NULL)
+SELECT idbase, count(DISTINCT page_id) AS pages FROM rec
+WHERE idbase NOT IN (SELECT idbase FROM msg) GROUP BY idbase
+"""

@@ -10,6 +10,7 @@ from canopy import runners as R
 from canopy.plans import inventory as I
 from canopy.plans import jobs as J
 from canopy.plans import landed as L
+from canopy.plans import pages as P
 from canopy.plans import reports as Q
 from canopy.plans import series as S
 from canopy.plans import topic as T
@@ -70,6 +71,24 @@ ORACLES = {
     "history_partition_write": J.HISTORY_PARTITION_WRITE_SQL,
     "history_jdbc_append": J.HISTORY_JDBC_APPEND_SQL,
     "landing_csv_export": J.LANDING_CSV_EXPORT_SQL,
+    "parse_messages": T.PARSE_MESSAGES_SQL,
+    "landing_job": T.LANDING_JOB_SQL,
+    "incremental_landing": T.INCREMENTAL_LANDING_SQL,
+    "message_quarantine": T.MESSAGE_QUARANTINE_SQL,
+    "streaming_quarantine": T.MESSAGE_QUARANTINE_SQL,
+    "json_field_census": T.JSON_FIELD_CENSUS_SQL,
+    "unlanded_messages": T.UNLANDED_MESSAGES_SQL,
+    "streaming_district_counts": T.STREAMING_DISTRICT_COUNTS_SQL,
+    "streaming_top_species": T.STREAMING_TOP_SPECIES_SQL,
+    "streaming_arrivals_hourly": T.STREAMING_ARRIVALS_HOURLY_SQL,
+    "streaming_dedup_messages": T.STREAMING_DEDUP_MESSAGES_SQL,
+    "streaming_inventory_upsert": T.STREAMING_INVENTORY_UPSERT_SQL,
+    "explode_pages": P.EXPLODE_PAGES_SQL,
+    "page_ingest": P.PAGE_INGEST_SQL,
+    "page_fetch_errors": P.PAGE_FETCH_ERRORS_SQL,
+    "page_offset_gaps": P.PAGE_OFFSET_GAPS_SQL,
+    "incremental_page_ingest": P.INCREMENTAL_PAGE_INGEST_SQL,
+    "unpublished_records": P.UNPUBLISHED_RECORDS_SQL,
 }
 
 
