@@ -237,3 +237,33 @@ FROM landed_trees GROUP BY arrondissement
 LANDING_CSV_EXPORT_SQL = """
 SELECT * FROM landed_trees
 """
+
+OUTPUT_CONTRACT_SQL = """
+WITH d AS (SELECT arrondissement, count(*) AS n,
+                  count(*) FILTER (WHERE remarquable = 'OUI') AS k FROM landed_trees GROUP BY 1),
+s AS (SELECT espece, count(*) AS n FROM landed_trees GROUP BY 1
+      ORDER BY n DESC, espece ASC NULLS LAST LIMIT 50),
+h AS (SELECT espece, count(*) AS n FROM landed_trees WHERE hauteurenm IS NOT NULL
+      GROUP BY 1 HAVING count(*) > 5),
+g AS (SELECT arrondissement, espece, remarquable FROM landed_trees
+      WHERE lat IS NOT NULL AND lon IS NOT NULL),
+v AS (
+  SELECT 'trees_by_arrondissement' AS table_name, 'arrondissement' AS column_name,
+         count(*) FILTER (WHERE length(arrondissement) > 50) AS violations FROM d
+  UNION ALL SELECT 'trees_by_arrondissement', 'total_trees',
+         count(*) FILTER (WHERE n > 2147483647) FROM d
+  UNION ALL SELECT 'trees_by_species', 'espece', count(*) FILTER (WHERE length(espece) > 100) FROM s
+  UNION ALL SELECT 'trees_by_species', 'count', count(*) FILTER (WHERE n > 2147483647) FROM s
+  UNION ALL SELECT 'trees_height_stats', 'espece', count(*) FILTER (WHERE length(espece) > 100) FROM h
+  UNION ALL SELECT 'trees_height_stats', 'count', count(*) FILTER (WHERE n > 2147483647) FROM h
+  UNION ALL SELECT 'trees_remarkable_stats', 'arrondissement',
+         count(*) FILTER (WHERE length(arrondissement) > 50) FROM d
+  UNION ALL SELECT 'trees_remarkable_stats', 'total_trees', count(*) FILTER (WHERE n > 2147483647) FROM d
+  UNION ALL SELECT 'trees_remarkable_stats', 'remarkable_trees',
+         count(*) FILTER (WHERE k > 2147483647) FROM d
+  UNION ALL SELECT 'trees_geo_data', 'arrondissement',
+         count(*) FILTER (WHERE length(arrondissement) > 50) FROM g
+  UNION ALL SELECT 'trees_geo_data', 'espece', count(*) FILTER (WHERE length(espece) > 100) FROM g
+  UNION ALL SELECT 'trees_geo_data', 'remarquable', count(*) FILTER (WHERE length(remarquable) > 10) FROM g)
+SELECT * FROM v WHERE violations > 0
+"""

@@ -175,3 +175,27 @@ msg AS (SELECT DISTINCT idbase FROM (
 SELECT idbase, count(DISTINCT page_id) AS pages FROM rec
 WHERE idbase NOT IN (SELECT idbase FROM msg) GROUP BY idbase
 """
+
+# The five report sizes over records published from successful pages.
+END_TO_END_RUN_SQL = f"""
+WITH {PAGE_ELEMENTS_CTE},
+j AS (SELECT CASE WHEN json_type(element) = 'OBJECT' THEN element END AS j FROM el
+      WHERE http_status = 200),
+r AS (SELECT json_extract_string(j, '$.arrondissement') AS arrondissement,
+             json_extract_string(j, '$.espece') AS espece,
+             CASE WHEN json_type(j, '$.hauteurenm') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT')
+                  THEN 1 END AS h,
+             CASE WHEN json_type(j, '$.geo_point_2d') = 'OBJECT'
+                   AND json_type(j, '$.geo_point_2d.lon') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT')
+                   AND json_type(j, '$.geo_point_2d.lat') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT')
+                  THEN 1 END AS located
+      FROM j)
+SELECT 'trees_by_arrondissement' AS table_name,
+       (SELECT count(*) FROM (SELECT arrondissement FROM r GROUP BY 1)) AS rows_written
+UNION ALL SELECT 'trees_by_species', least(50, (SELECT count(*) FROM (SELECT espece FROM r GROUP BY 1)))
+UNION ALL SELECT 'trees_height_stats',
+       (SELECT count(*) FROM (SELECT espece FROM r WHERE h IS NOT NULL GROUP BY 1 HAVING count(*) > 5))
+UNION ALL SELECT 'trees_remarkable_stats',
+       (SELECT count(*) FROM (SELECT arrondissement FROM r GROUP BY 1))
+UNION ALL SELECT 'trees_geo_data', (SELECT count(*) FROM r WHERE located IS NOT NULL)
+"""

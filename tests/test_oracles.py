@@ -89,6 +89,8 @@ ORACLES = {
     "page_offset_gaps": P.PAGE_OFFSET_GAPS_SQL,
     "incremental_page_ingest": P.INCREMENTAL_PAGE_INGEST_SQL,
     "unpublished_records": P.UNPUBLISHED_RECORDS_SQL,
+    "end_to_end_run": P.END_TO_END_RUN_SQL,
+    "output_contract": J.OUTPUT_CONTRACT_SQL,
 }
 
 
