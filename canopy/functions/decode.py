@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from canopy.schemas import LANDING_COLUMNS, SCALAR_FIELDS, WIRE_FIELDS, WIRE_SCHEMA
+from canopy.schemas import (LANDING_COLUMNS, MEASURE_FIELDS, SCALAR_FIELDS, WIRE_FIELDS,
+                            WIRE_SCHEMA)
 
 PAGE_SCHEMA = "results array<string>"
 
@@ -29,37 +30,80 @@ def parse_wire(text: Column) -> Column:
     """Parse one wire record permissively against the declared schema.
 
     Unknown or wrongly cased fields are ignored, a field of the wrong type is
-    NULL on its own, and broken or empty text gives NULL.
+    NULL on its own, and broken or empty text gives NULL.  Spark's reader also
+    reads a quoted "NaN" or "Infinity" as a number; ``flatten_record`` undoes
+    that, so only JSON numbers (the bare NaN token included) become doubles.
     """
     return F.from_json(text, WIRE_SCHEMA)
 
 
+# The wire schema with the doubles read as VARIANT, which keeps each value's
+# JSON type.  Only consulted for the rare non-finite doubles.
+_TYPED_SCHEMA = (
+    "struct<" + ", ".join(
+        f"{f.name}: variant" if f.dataType.simpleString() == "double" else
+        f"{f.name}: struct<lon: variant, lat: variant>" if f.name == "geo_point_2d" else
+        f"{f.name}: string" for f in WIRE_SCHEMA.fields) + ">")
+
+_JSON_NUMBER = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(.*\))$"
+
+
+def json_number(v: Column) -> Column:
+    """A VARIANT holding a JSON number as a double; any other type gives NULL."""
+    return F.when(F.call_function("schema_of_variant", v).rlike(_JSON_NUMBER),
+                  F.call_function("variant_get", v, F.lit("$"), F.lit("double")))
+
+
+def _number_only(value: Column, text: Column, path: list[str]) -> Column:
+    """``value`` unless it is non-finite and came from a JSON string.
+
+    The text is parsed a second time only on those rows: the branch is not
+    shared by every row, so Spark does not hoist it out of the CASE.
+    """
+    typed = F.from_json(text, _TYPED_SCHEMA)
+    for step in path:
+        typed = typed.getField(step)
+    odd = F.isnan(value) | (F.abs(value) == float("inf"))
+    return F.when(odd, json_number(typed)).otherwise(value)
+
+
 def record_from_value(value: Column) -> Column:
     """The parsed record of a message value, NULL for invalid UTF-8 bytes."""
     text = decode_utf8(value)
     return F.when(valid_utf8(text), parse_wire(text))
 
 
-def flatten_record(df: DataFrame, record: str = "record", keep: list[str] | None = None) -> DataFrame:
+def flatten_record(df: DataFrame, record: str = "record", keep: list[str] | None = None,
+                   text: str | None = None) -> DataFrame:
     """Promote the record's scalar fields to columns and split its point.
 
     A NULL record gives NULL in all 17 columns; a NULL point gives NULL lon
-    and lat.  ``keep`` names columns of ``df`` to carry in front.
+    and lat.  ``keep`` names columns of ``df`` to carry in front.  With
+    ``text``, the column holding the record's JSON text, a non-finite double
+    that was written as a JSON string becomes NULL.
     """
     keep = keep or []
     rec = F.col(record)
+    point = rec.getField("geo_point_2d")
+
+    def number(value: Column, path: list[str]) -> Column:
+        return _number_only(value, F.col(text), path) if text else value
+
     cols = [F.col(k) for k in keep]
-    cols += [rec.getField(name).alias(name) for name in SCALAR_FIELDS]
-    cols += [rec.getField("geo_point_2d").getField("lon").alias("lon"),
-             rec.getField("geo_point_2d").getField("lat").alias("lat")]
+    cols += [(number(rec.getField(name), [name]) if name in MEASURE_FIELDS else rec.getField(name))
+             .alias(name) for name in SCALAR_FIELDS]
+    cols += [number(point.getField("lon"), ["geo_point_2d", "lon"]).alias("lon"),
+             number(point.getField("lat"), ["geo_point_2d", "lat"]).alias("lat")]
     return df.select(*cols)
 
 
 def parse_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Kafka frames to flat landing records, one row per message."""
     keep = keep or []
-    parsed = messages.select(*keep, record_from_value(F.col("value")).alias("record"))
-    return flatten_record(parsed, "record", keep)
+    text = decode_utf8(F.col("value"))
+    parsed = messages.select(*keep, F.when(valid_utf8(text), parse_wire(text)).alias("record"),
+                             text.alias("_text"))
+    return flatten_record(parsed, "record", keep, text="_text")
 
 
 def top_level_map(text: Column) -> Column:

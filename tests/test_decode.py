@@ -22,6 +22,7 @@ def test_parse_rules(spark):
         b'{"idbase": 7, "hauteurenm": NaN, "circonferenceencm": "12", "espece": "alba"}',
         b'{"idbase": "2", "Espece": "x", "circonferenceencm": 3, "geo_point_2d": [2.3, 48.8]}',
         b'{"idbase": "3", "geo_point_2d": {"lon": 2.5}, "extra": 1}',
+        b'{"idbase": "9", "hauteurenm": "NaN", "circonferenceencm": 12, "geo_point_2d": {"lon": "2", "lat": 1e400}}',
         b'{"idbase": "4", "espece": "tr',
         b"[1, 2]",
         b"",
@@ -35,7 +36,9 @@ def test_parse_rules(spark):
     assert out[1].espece is None and out[1].circonferenceencm == 3.0
     assert out[1].lon is None and out[1].lat is None and out[1].idbase == "2"
     assert out[2].lon == 2.5 and out[2].lat is None
-    for i in (3, 4, 5, 6, 7, 8):
+    assert out[3].hauteurenm is None and out[3].circonferenceencm == 12.0
+    assert out[3].lon is None and out[3].lat == float("inf")
+    for i in (4, 5, 6, 7, 8, 9):
         assert all(getattr(out[i], c) is None for c in LANDING_COLUMNS), i
 
 
