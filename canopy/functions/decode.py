@@ -67,12 +67,6 @@ def _number_only(value: Column, text: Column, path: list[str]) -> Column:
     return F.when(odd, json_number(typed)).otherwise(value)
 
 
-def record_from_value(value: Column) -> Column:
-    """The parsed record of a message value, NULL for invalid UTF-8 bytes."""
-    text = decode_utf8(value)
-    return F.when(valid_utf8(text), parse_wire(text))
-
-
 def flatten_record(df: DataFrame, record: str = "record", keep: list[str] | None = None,
                    text: str | None = None) -> DataFrame:
     """Promote the record's scalar fields to columns and split its point.
@@ -101,6 +95,7 @@ def parse_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFr
     """Kafka frames to flat landing records, one row per message."""
     keep = keep or []
     text = decode_utf8(F.col("value"))
+    # Invalid UTF-8 gives a NULL record, whatever the bytes would parse to.
     parsed = messages.select(*keep, F.when(valid_utf8(text), parse_wire(text)).alias("record"),
                              text.alias("_text"))
     return flatten_record(parsed, "record", keep, text="_text")
@@ -171,7 +166,7 @@ def wire_field_names() -> Column:
 
 
 __all__ = [
-    "decode_utf8", "valid_utf8", "parse_wire", "record_from_value", "flatten_record",
+    "decode_utf8", "valid_utf8", "parse_wire", "flatten_record",
     "parse_messages", "top_level_map", "json_value_count", "page_results",
     "explode_results", "encode_record", "wire_field_names", "LANDING_COLUMNS",
 ]
