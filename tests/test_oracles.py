@@ -94,13 +94,20 @@ ORACLES = {
 }
 
 
-@pytest.fixture(scope="module")
-def con(data_dir):
-    return duck(str(data_dir / "sf0.01"))
+_CONNECTIONS = {}
 
 
+def _con(folder: str):
+    if folder not in _CONNECTIONS:
+        _CONNECTIONS[folder] = duck(folder)
+    return _CONNECTIONS[folder]
+
+
+# sf0.01, and the small tables with NULLs, repeated rows and repeated keys.
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_matches_duckdb(spark, data_dir, con, name):
-    df = getattr(R, name)(spark, str(data_dir / "sf0.01"))
-    ok, why = compare(df, con, ORACLES[name])
-    assert ok, f"{name}: {why}"
+def test_matches_duckdb(spark, data_dir, name, tables):
+    folder = str(data_dir / tables)
+    df = getattr(R, name)(spark, folder)
+    ok, why = compare(df, _con(folder), ORACLES[name])
+    assert ok, f"{name} on {tables}: {why}"
