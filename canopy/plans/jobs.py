@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.functions.decode import encode_record, parse_messages
-from canopy.operators.basic import observe_rows
+from canopy.functions.flags import stamp_run
+from canopy.operators.basic import observe_rows, sort_by_measure, top_k
 from canopy.plans.pages import page_messages
-from canopy.plans.reports import REPORT_COLUMNS, REPORT_NAMES, REPORTS
+from canopy.plans.reports import REPORT_NAMES, REPORTS
 from canopy.schemas import HISTORY_TABLES, SPARK_TYPE_OF_SQL
 
 INT_MAX = 2147483647
@@ -103,26 +104,71 @@ def parquet_history_sink(root: str) -> Sink:
     return write
 
 
+def district_summary(landed: DataFrame) -> DataFrame:
+    """One pass per district: rows, rows flagged OUI, located rows and the
+    longest species and flag texts among them (for the width check)."""
+    located = F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    return landed.groupBy("arrondissement").agg(
+        F.count(F.lit(1)).alias("total_trees"),
+        F.count(F.when(F.col("remarquable") == "OUI", F.lit(1))).alias("remarkable_trees"),
+        F.count(F.when(located, F.lit(1))).alias("_located"),
+        F.max(F.when(located, F.char_length("espece"))).alias("_espece_len"),
+        F.max(F.when(located, F.char_length("remarquable"))).alias("_flag_len"))
+
+
+def species_summary(landed: DataFrame) -> DataFrame:
+    """One pass per species: all rows, and count, mean, max and min of the
+    measured heights (NULL heights are skipped by every aggregate)."""
+    h = F.col("hauteurenm")
+    return landed.groupBy("espece").agg(
+        F.count(F.lit(1)).alias("rows"), F.count(h).alias("measured"),
+        F.avg(h).alias("avg_height"), F.max(h).alias("max_height"), F.min(h).alias("min_height"))
+
+
+def _geo_width_violations(districts: DataFrame) -> DataFrame:
+    """Width violations of the located-rows report, decided from the district
+    summary: does any located row carry a text wider than its column?"""
+    checks = {"arrondissement": (F.char_length("arrondissement") > 50) & (F.col("_located") > 0),
+              "espece": F.col("_espece_len") > 100, "remarquable": F.col("_flag_len") > 10}
+    agg = districts.agg(*[F.count(F.when(c, F.lit(1))).alias(n) for n, c in checks.items()])
+    return agg.unpivot([], list(checks), "column_name", "violations").select(
+        F.lit("trees_geo_data").alias("table_name"), "column_name", "violations").where(
+        F.col("violations") > 0)
+
+
 def report_job(landed: DataFrame, run_ts: datetime, sink: Sink) -> DataFrame:
     """Compute the five reports with one run time and append each to its table.
 
-    Checks every report against its declared table before writing anything;
-    writes nothing for an empty input.  Returns (table_name, rows_written).
+    Four reports come from two small aggregates over the landing table (per
+    district and per species); the fifth, every located row, is one filtering
+    pass written straight to its table.  Only the aggregates are cached, so
+    the job never holds the landing table in executor storage.  Every report
+    is checked against its declared table before anything is written; an
+    empty input writes nothing.  Returns (table_name, rows_written).
     """
     spark = landed.sparkSession
     schema = "table_name string, rows_written long"
-    cols = landed.select(*REPORT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    if landed.isEmpty():
+        return spark.createDataFrame([], schema)
+    districts = district_summary(landed).persist(StorageLevel.MEMORY_AND_DISK)
+    species = species_summary(landed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if cols.isEmpty():
-            return spark.createDataFrame([], schema)
-        reports = {n: REPORTS[n](cols, run_ts) for n in REPORT_NAMES}
-        # The remarkable counts carry the district totals too: one aggregate
-        # serves both district reports.
-        remarkable = reports["trees_remarkable_stats"].persist(StorageLevel.MEMORY_AND_DISK)
-        reports["trees_remarkable_stats"] = remarkable
-        reports["trees_by_arrondissement"] = remarkable.select(
-            "arrondissement", "total_trees", "timestamp")
-        bad = contract_violations(reports).collect()
+        reports = {
+            "trees_by_arrondissement": stamp_run(
+                districts.select("arrondissement", "total_trees"), run_ts),
+            "trees_by_species": stamp_run(
+                top_k(species.select("espece", F.col("rows").alias("count")), "count", "espece"),
+                run_ts),
+            "trees_height_stats": sort_by_measure(stamp_run(
+                species.where(F.col("measured") > 5).select(
+                    "espece", "avg_height", "max_height", "min_height",
+                    F.col("measured").alias("count")), run_ts)),
+            "trees_remarkable_stats": stamp_run(
+                districts.select("arrondissement", "total_trees", "remarkable_trees"), run_ts),
+            "trees_geo_data": REPORTS["trees_geo_data"](landed, run_ts),
+        }
+        small = {n: r for n, r in reports.items() if n != "trees_geo_data"}
+        bad = contract_violations(small).unionByName(_geo_width_violations(districts)).collect()
         if bad:
             detail = ", ".join(f"{r.table_name}.{r.column_name}: {r.violations}" for r in bad)
             raise ContractViolation(f"reports break their declared tables: {detail}")
@@ -131,10 +177,10 @@ def report_job(landed: DataFrame, run_ts: datetime, sink: Sink) -> DataFrame:
             observed, obs = observe_rows(conform(reports[name], name), name)
             sink(name, observed)
             written.append((name, int(obs.get["rows"])))
-        remarkable.unpersist()
         return spark.createDataFrame(written, schema)
     finally:
-        cols.unpersist()
+        districts.unpersist()
+        species.unpersist()
 
 
 # The whole data path -----------------------------------------------------
