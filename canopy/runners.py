@@ -429,7 +429,7 @@ def history_jdbc_append(spark: SparkSession, folder: str) -> DataFrame:
     import uuid
     from canopy.plans import jobs as J
     from canopy.plans import reports as Q
-    from canopy.sources.history import jdbc_append, jdbc_scan
+    from canopy.sources.history import jdbc_scan
     table = "trees_by_arrondissement"
     url = f"jdbc:derby:memory:canopy_{uuid.uuid4().hex[:12]};create=true"
     report = Q.trees_by_arrondissement(_landed(spark, folder), RUN_TS)
