@@ -1,8 +1,7 @@
-"""Each query with a SQL statement of its answer agrees with DuckDB at sf0.01."""
+"""Each query with a SQL statement of its answer agrees with DuckDB, on sf0.01 and odd."""
 
 from __future__ import annotations
 
-
 import pytest
 
 from canopy import runners as R
