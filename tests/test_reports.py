@@ -76,3 +76,14 @@ def test_reports_keep_predicates_in_scan_and_use_no_python(spark, data_dir):
     for name, fn in Q.REPORTS.items():
         text = fn(landed, RUN)._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in text and "ArrowEval" not in text, name
+
+
+def test_position_binding_reads_circumference_as_height(spark):
+    from canopy.operators.basic import rename_landed
+    g = golden(spark)
+    by_name = rename_landed(g, "name")
+    by_pos = rename_landed(g, "position")
+    assert by_name.select("hauteur").where("hauteur = 20").count() == 1
+    assert by_pos.agg(F.max("hauteur")).first()[0] == 160.0
+    assert by_pos.agg(F.max("circonference")).first()[0] == 20.0
+    assert set(by_pos.columns) == set(by_name.columns)
