@@ -447,23 +447,20 @@ def landing_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def inventory_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the landing table into an inventory: all days before the last
-    landing day, then the last day, then the last day again."""
+    """Merge the landing table into a stored inventory: all days before the
+    last landing day, then the last day, then the last day again."""
     from pyspark.sql import functions as F
     from canopy.plans import inventory as I
-    from canopy.session import work_folder
+    from canopy.session import checkpoint_root, work_folder
+    checkpoint_root(spark)
     landed = _landed(spark, folder)
     day = F.to_date("landed_at")
     last_day = landed.agg(F.max(day)).first()[0]
-    inv, ver = I.empty_inventory(spark)
+    inv_path, ver_path = work_folder(spark, "inventory"), work_folder(spark, "versions")
     for batch in (landed.where(day < F.lit(last_day)), landed.where(day == F.lit(last_day)),
                   landed.where(day == F.lit(last_day))):
-        inv, ver = I.merge_inventory(inv, ver, batch)
-        inv_path, ver_path = work_folder(spark, "inventory"), work_folder(spark, "versions")
-        inv.write.mode("overwrite").parquet(inv_path)
-        ver.write.mode("overwrite").parquet(ver_path)
-        inv, ver = spark.read.parquet(inv_path), spark.read.parquet(ver_path)
-    return I.inventory_view(inv, ver)
+        I.upsert_inventory(spark, inv_path, ver_path, batch)
+    return I.read_inventory(spark, inv_path, ver_path)
 
 
 def incremental_page_ingest(spark: SparkSession, folder: str) -> DataFrame:
