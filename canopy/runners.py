@@ -451,16 +451,17 @@ def inventory_merge(spark: SparkSession, folder: str) -> DataFrame:
     last landing day, then the last day, then the last day again."""
     from pyspark.sql import functions as F
     from canopy.plans import inventory as I
-    from canopy.session import checkpoint_root, work_folder
-    checkpoint_root(spark)
+    from canopy.session import work_folder
     landed = _landed(spark, folder)
     day = F.to_date("landed_at")
     last_day = landed.agg(F.max(day)).first()[0]
-    inv_path, ver_path = work_folder(spark, "inventory"), work_folder(spark, "versions")
+    stored = None
     for batch in (landed.where(day < F.lit(last_day)), landed.where(day == F.lit(last_day)),
                   landed.where(day == F.lit(last_day))):
-        I.upsert_inventory(spark, inv_path, ver_path, batch)
-    return I.read_inventory(spark, inv_path, ver_path)
+        target = (work_folder(spark, "inventory") + "/t", work_folder(spark, "versions") + "/t")
+        I.upsert_inventory(spark, stored, batch, target)
+        stored = target
+    return I.read_inventory(spark, stored)
 
 
 def incremental_page_ingest(spark: SparkSession, folder: str) -> DataFrame:
