@@ -140,43 +140,36 @@ def read_dedup_messages(spark: SparkSession, path: str) -> DataFrame:
 
 # Upsert ------------------------------------------------------------------
 
-UPSERT_BUCKETS = 16
 _ORDER = ["timestamp", "partition", "offset"]
 
 
 def streaming_inventory_upsert(messages: DataFrame, table_path: str, checkpoint: str,
-                               buckets: int = UPSERT_BUCKETS,
                                available_now: bool = True) -> StreamingQuery:
     """Keep, per tree id, the record of its latest message (by time, then
     partition, then offset) in a table upserted every micro-batch.
 
     The newest record per tree is kept in checkpointed aggregation state, so
-    a late message never replaces a newer one.  The table is partitioned by
-    a hash bucket of idbase; each batch rewrites only the buckets its trees
-    fall in, merging the stored rows with the batch's rows.
+    a late message never replaces a newer one, and each micro-batch emits
+    only the trees it changed.  The table is merge-on-read: a batch writes
+    its changed trees under its batch id (a replayed batch overwrites its
+    own folder), and a reader takes each tree's row from its latest batch.
+    A write costs what the batch changed, never a rewrite of the table.
     """
     rows = parse_messages(messages, keep=_ORDER).where(F.col("idbase").isNotNull())
     latest = rows.groupBy("idbase").agg(
         F.max(F.struct(*_ORDER, *[c for c in LANDING_COLUMNS if c != "idbase"])).alias("r"))
     flat = latest.select("idbase", *[F.col(f"r.{c}").alias(c) for c in LANDING_COLUMNS
                                      if c != "idbase"], F.col("r.timestamp").alias("timestamp"))
-    spark = messages.sparkSession
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("bucket", F.pmod(F.xxhash64("idbase"), F.lit(buckets)))
-        batch = batch.select("bucket", "idbase", *LANDING_COLUMNS[1:], "timestamp")
-        stored = spark.read.schema(batch.schema).parquet(table_path)
-        touched = batch.select("bucket").distinct()
-        stored = stored.join(touched, "bucket", "left_semi").join(
-            batch.select("idbase"), "idbase", "left_anti")
-        merged = stored.select(batch.columns).unionByName(batch).checkpoint()
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(table_path))
-
-    writer = (flat.writeStream.outputMode("update").foreachBatch(upsert)
-              .option("checkpointLocation", checkpoint))
-    return _run(writer, available_now)
+    return _update_sink(flat, table_path, checkpoint, available_now)
 
 
 def read_inventory_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*LANDING_COLUMNS, "timestamp")
+    """The upserted table: each tree's row from the latest batch that changed it."""
+    return latest_per_key(spark.read.parquet(path), ["idbase"]).select(
+        *LANDING_COLUMNS, "timestamp")
+
+
+def compact_inventory_table(spark: SparkSession, path: str, target: str) -> None:
+    """Write the resolved table once, for readers that want one row per tree
+    without resolving batches."""
+    read_inventory_table(spark, path).write.mode("errorifexists").parquet(target)
