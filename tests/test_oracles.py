@@ -63,6 +63,7 @@ ORACLES = {
     "inventory_merge": I.INVENTORY_MERGE_SQL,
     "tree_change_log": I.TREE_CHANGE_LOG_SQL,
     "neighbor_counts": I.NEIGHBOR_COUNTS_SQL,
+    "neighbor_components": I.NEIGHBOR_COMPONENTS_SQL,
     "topic_offset_audit": T.TOPIC_OFFSET_AUDIT_SQL,
     "late_messages": T.LATE_MESSAGES_SQL,
     "report_job": J.REPORT_JOB_SQL,
