@@ -17,3 +17,12 @@ def stamp_run(df: DataFrame, run_ts: datetime | None = None, name: str = "timest
     """Append the run time as the last column; one value for the whole run."""
     ts = F.lit(run_ts).cast("timestamp") if run_ts is not None else F.current_timestamp()
     return df.withColumn(name, ts)
+
+
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(col) / _MICROS_PER_DAY).cast("int"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from canopy.functions.geo import EARTH_RADIUS_KM, haversine, is_number, located
+from canopy.functions.flags import utc_date
 from canopy.functions.names import (canonical_district, canonical_genus, canonical_species,
                                     is_yes_loose, street_of)
 from canopy.operators.sequence import session_starts
@@ -245,7 +246,7 @@ def approx_heavy_species(landed: DataFrame, share: float = 0.01) -> DataFrame:
 
 def replay_overcount(landed: DataFrame) -> DataFrame:
     """Per landing day: rows, distinct trees, trees first seen, and running totals."""
-    day = F.to_date("landed_at")
+    day = utc_date("landed_at")
     per_tree_day = landed.groupBy(day.alias("day"), "idbase").agg(F.count(F.lit(1)).alias("n"))
     per_day = per_tree_day.groupBy("day").agg(F.sum("n").alias("rows"),
                                               F.count("idbase").alias("trees"))
@@ -311,7 +312,7 @@ def history_backfill_rows(landed: DataFrame) -> DataFrame:
     an exploded date range joined to the landing days: the output has one
     row per (day, district present), and no row pairs are enumerated.
     """
-    day = F.to_date("landed_at")
+    day = utc_date("landed_at")
     daily = landed.groupBy(day.alias("day"), "arrondissement").agg(
         F.count(F.lit(1)).alias("n"),
         F.count(F.when(F.col("remarquable") == "OUI", F.lit(1))).alias("r"))

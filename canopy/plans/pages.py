@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canopy.functions.decode import explode_results, page_results, parse_messages
+from canopy.functions.flags import utc_date
 from canopy.operators.sequence import gaps_in_longs
 
 
@@ -52,7 +53,7 @@ def failed_pages(pages: DataFrame) -> DataFrame:
 def page_fetch_errors(pages: DataFrame) -> DataFrame:
     """Requests per UTC day and status, with unusable and empty bodies."""
     res = page_results(F.col("body"))
-    return pages.groupBy(F.to_date("fetched_at").alias("day"), "http_status").agg(
+    return pages.groupBy(utc_date("fetched_at").alias("day"), "http_status").agg(
         F.count(F.lit(1)).alias("pages"),
         F.count(F.when(res.isNull(), F.lit(1))).alias("unusable"),
         F.count(F.when(F.size(res) == 0, F.lit(1))).alias("empty"))

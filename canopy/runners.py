@@ -450,10 +450,11 @@ def inventory_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the landing table into a stored inventory: all days before the
     last landing day, then the last day, then the last day again."""
     from pyspark.sql import functions as F
+    from canopy.functions.flags import utc_date
     from canopy.plans import inventory as I
     from canopy.session import work_folder
     landed = _landed(spark, folder)
-    day = F.to_date("landed_at")
+    day = utc_date("landed_at")
     last_day = landed.agg(F.max(day)).first()[0]
     stored = None
     for batch in (landed.where(day < F.lit(last_day)), landed.where(day == F.lit(last_day)),

@@ -110,3 +110,15 @@ def test_matches_duckdb(spark, data_dir, name, tables):
     df = getattr(R, name)(spark, folder)
     ok, why = compare(df, _con(folder), ORACLES[name])
     assert ok, f"{name} on {tables}: {why}"
+
+
+@pytest.mark.parametrize("name", ["replay_overcount", "history_backfill", "page_fetch_errors"])
+def test_days_are_utc_in_any_session_zone(spark, data_dir, name):
+    folder = str(data_dir / "sf0.01")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = getattr(R, name)(spark, folder)
+        ok, why = compare(df, _con(folder), ORACLES[name])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert ok, f"{name}: {why}"
