@@ -227,6 +227,13 @@ def history_backfill(landed: DataFrame, path: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_day").parquet(path))
 
 
+def species_history_backfill(landed: DataFrame, path: str) -> None:
+    """Write the daily top-species history, one partition per day."""
+    from canopy.plans.landed import species_history_rows
+    (species_history_rows(landed).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_day").parquet(path))
+
+
 def read_back(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     return spark.read.format(fmt).load(path)
 

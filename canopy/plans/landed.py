@@ -305,35 +305,50 @@ def misplaced_trees(landed: DataFrame, max_km: float = 5.0) -> DataFrame:
             .select("idbase", "landed_at", "arrondissement", "lon", "lat", "distance_km"))
 
 
-def history_backfill_rows(landed: DataFrame) -> DataFrame:
-    """Daily cumulative district totals, as if the report ran after each day.
-
-    Districts are carried from their first landing day to the last day over
-    an exploded date range joined to the landing days: the output has one
-    row per (day, district present), and no row pairs are enumerated.
+def daily_cumulative(landed: DataFrame, key: str, measures: dict) -> DataFrame:
+    """Per landing day D and key value present by D: each measure summed over
+    all rows landed up to the end of D (UTC).
+
+    ``measures`` maps output names to per-row 0/1 columns.  Keys are carried
+    from their first landing day to the last one over an exploded date range
+    joined to the landing days, so the output has one row per (day, key
+    present) and no row pairs are enumerated.
     """
     day = utc_date("landed_at")
-    daily = landed.groupBy(day.alias("day"), "arrondissement").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count(F.when(F.col("remarquable") == "OUI", F.lit(1))).alias("r"))
+    daily = landed.groupBy(day.alias("day"), key).agg(
+        *[F.sum(c).alias(n) for n, c in measures.items()])
     days = daily.select("day").distinct()
-    # daily has one row per (day, district): as small as the output itself.
+    # daily has one row per (day, key): as small as the output itself.
     spans = daily.withColumn("last_day", F.max("day").over(Window.partitionBy())).groupBy(
-        "arrondissement").agg(F.min("day").alias("first_day"), F.max("last_day").alias("last_day"))
-    grid = spans.select("arrondissement", F.explode(
+        key).agg(F.min("day").alias("first_day"), F.max("last_day").alias("last_day"))
+    grid = spans.select(key, F.explode(
         F.sequence("first_day", "last_day", F.expr("INTERVAL 1 DAY"))).alias("day"))
     grid = grid.join(days, "day", "left_semi")
     g, d = grid.alias("g"), daily.alias("d")
-    full = g.join(d, (F.col("g.day") == F.col("d.day"))
-                  & F.col("g.arrondissement").eqNullSafe(F.col("d.arrondissement")), "left")
-    full = full.select(F.col("g.day").alias("snapshot_day"), F.col("g.arrondissement"),
-                       F.coalesce("d.n", F.lit(0)).alias("n"), F.coalesce("d.r", F.lit(0)).alias("r"))
-    w = Window.partitionBy("arrondissement").orderBy("snapshot_day").rowsBetween(
-        Window.unboundedPreceding, 0)
-    return full.select("snapshot_day", "arrondissement",
-                       F.sum("n").over(w).alias("total_trees"),
-                       F.sum("r").over(w).alias("remarkable_trees"))
+    full = g.join(d, (F.col("g.day") == F.col("d.day")) & F.col(f"g.{key}").eqNullSafe(
+        F.col(f"d.{key}")), "left")
+    full = full.select(F.col("g.day").alias("snapshot_day"), F.col(f"g.{key}").alias(key),
+                       *[F.coalesce(f"d.{n}", F.lit(0)).alias(n) for n in measures])
+    w = Window.partitionBy(key).orderBy("snapshot_day").rowsBetween(Window.unboundedPreceding, 0)
+    return full.select("snapshot_day", key,
+                       *[F.sum(n).over(w).cast("long").alias(n) for n in measures])
+
+
+def history_backfill_rows(landed: DataFrame) -> DataFrame:
+    """Daily cumulative district totals, as if the report ran after each day."""
+    return daily_cumulative(landed, "arrondissement", {
+        "total_trees": F.lit(1),
+        "remarkable_trees": F.when(F.col("remarquable") == "OUI", 1).otherwise(0)})
+
 
+def species_history_rows(landed: DataFrame, k: int = 50) -> DataFrame:
+    """Daily top-k species over all rows landed by each day, ranked as the
+    species report ranks them: count descending, then name, NULL last."""
+    counts = daily_cumulative(landed, "espece", {"count": F.lit(1)})
+    w = Window.partitionBy("snapshot_day").orderBy(F.col("count").desc(),
+                                                    F.col("espece").asc_nulls_last())
+    return (counts.withColumn("rank", F.row_number().over(w).cast("int"))
+            .where(F.col("rank") <= k).select("snapshot_day", "rank", "espece", "count"))
 
 
 # Answer SQL (DuckDB, over the stored tables registered as views) ----------
@@ -561,3 +576,18 @@ SELECT g.day AS snapshot_day, g.arrondissement,
 FROM grid g LEFT JOIN daily x ON g.day = x.day AND g.arrondissement IS NOT DISTINCT FROM x.arrondissement
 WINDOW w AS (PARTITION BY g.arrondissement ORDER BY g.day)
 """
+
+SPECIES_HISTORY_BACKFILL_SQL = """
+WITH r AS (SELECT CAST(timezone('UTC', landed_at) AS DATE) AS day, espece FROM landed_trees),
+days AS (SELECT DISTINCT day FROM r),
+firsts AS (SELECT espece, min(day) AS first_day FROM r GROUP BY espece),
+daily AS (SELECT day, espece, count(*) AS n FROM r GROUP BY ALL),
+grid AS (SELECT d.day, f.espece FROM days d JOIN firsts f ON d.day >= f.first_day),
+c AS (SELECT g.day AS snapshot_day, g.espece,
+             CAST(sum(coalesce(x.n, 0)) OVER (PARTITION BY g.espece ORDER BY g.day) AS BIGINT) AS "count"
+      FROM grid g LEFT JOIN daily x ON g.day = x.day AND g.espece IS NOT DISTINCT FROM x.espece),
+k AS (SELECT *, CAST(row_number() OVER (PARTITION BY snapshot_day
+                                         ORDER BY "count" DESC, espece ASC NULLS LAST) AS INTEGER) AS rank
+      FROM c)
+SELECT snapshot_day, rank, espece, "count" FROM k WHERE rank <= 50
+"""

@@ -411,6 +411,14 @@ def history_backfill(spark: SparkSession, folder: str) -> DataFrame:
                                            "remarkable_trees")
 
 
+def species_history_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    from canopy.plans import jobs as J
+    from canopy.session import work_folder
+    path = work_folder(spark, "species_backfill")
+    J.species_history_backfill(_landed(spark, folder), path)
+    return spark.read.parquet(path).select("snapshot_day", "rank", "espece", "count")
+
+
 def history_partition_write(spark: SparkSession, folder: str) -> DataFrame:
     """Write the remarkable report for one run, repeat it, then a second run."""
     from canopy.plans import reports as Q

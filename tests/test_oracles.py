@@ -58,6 +58,7 @@ ORACLES = {
     "height_imputation": L.HEIGHT_IMPUTATION_SQL,
     "misplaced_trees": L.MISPLACED_TREES_SQL,
     "history_backfill": L.HISTORY_BACKFILL_SQL,
+    "species_history_backfill": L.SPECIES_HISTORY_BACKFILL_SQL,
     "current_inventory": I.CURRENT_INVENTORY_SQL,
     "remarkable_register": I.REMARKABLE_REGISTER_SQL,
     "inventory_merge": I.INVENTORY_MERGE_SQL,
