@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from canopy.schemas import (LANDING_COLUMNS, MEASURE_FIELDS, SCALAR_FIELDS, WIRE_FIELDS,
-                            WIRE_SCHEMA)
+from canopy.schemas import MEASURE_FIELDS, SCALAR_FIELDS, WIRE_FIELDS, WIRE_SCHEMA
 
 PAGE_SCHEMA = "results array<string>"
 
@@ -168,5 +167,5 @@ def wire_field_names() -> Column:
 __all__ = [
     "decode_utf8", "valid_utf8", "parse_wire", "flatten_record",
     "parse_messages", "top_level_map", "json_value_count", "page_results",
-    "explode_results", "encode_record", "wire_field_names", "LANDING_COLUMNS",
+    "explode_results", "encode_record", "wire_field_names", "bare_non_finite", "json_number",
 ]
