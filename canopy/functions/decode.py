@@ -140,7 +140,16 @@ def explode_results(pages: DataFrame, body: str = "body", keep: list[str] | None
     JSON texts as Spark's reader re-writes them (compact, key order kept).
     """
     keep = keep or []
-    return (pages.select(*keep, page_results(F.col(body)).alias("_results"))
+    res = page_results(F.col(body))
+    # The string reader gives a JSON string element as its bare text.  Pages
+    # holding an element that is not an object are re-read as VARIANT, and
+    # those elements written back as JSON; object elements keep their text.
+    odd = F.exists(res, lambda x: x.isNotNull() & ~x.startswith("{"))
+    typed = F.from_json(F.col(body), "results array<variant>").getField("results")
+    res = F.when(odd, F.transform(
+        res, lambda x, i: F.when(x.isNull() | x.startswith("{"), x).otherwise(F.to_json(typed[i]))
+    )).otherwise(res)
+    return (pages.select(*keep, res.alias("_results"))
             .select(*keep, F.posexplode("_results").alias("pos", "element"))
             .withColumn("element", bare_non_finite(F.col("element"))))
 

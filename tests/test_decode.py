@@ -59,3 +59,19 @@ def test_encode_parse_round_trip(spark, data_dir):
     back = parse_messages(frames)
     assert back.exceptAll(landed).count() == 0 and landed.exceptAll(back).count() == 0
     assert encoded.count() == landed.count()
+
+
+def test_page_elements_are_json_text(spark):
+    import json
+    from canopy.functions.decode import explode_results
+    # A made-up page mixing element types, and one with a NaN measure.
+    body = '{"results": ["abc", 7, null, {"b": 1, "a": "x"}, true, [1, 2], 2.50]}'
+    body2 = '{"total_count": 1, "results": [{"idbase": "1", "hauteurenm": NaN}]}'
+    pages = spark.createDataFrame([(1, body), (2, body2)], "page_id long, body string")
+    got = {(r.page_id, r.pos): r.element for r in explode_results(pages, keep=["page_id"]).collect()}
+    assert json.loads(got[(1, 0)]) == "abc"
+    assert json.loads(got[(1, 1)]) == 7 and got[(1, 2)] is None
+    assert got[(1, 3)] == '{"b":1,"a":"x"}'
+    assert json.loads(got[(1, 4)]) is True and json.loads(got[(1, 5)]) == [1, 2]
+    assert json.loads(got[(1, 6)]) == 2.5
+    assert got[(2, 0)] == '{"idbase":"1","hauteurenm":NaN}'
