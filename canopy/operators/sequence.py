@@ -1,9 +1,10 @@
 """Ordered scans that stay distributed: gaps, sessions and running maxima.
 
 A window without a partition key would send every row to one task.  These
-helpers cut the ordering key into fixed blocks, solve each block in its own
-window partition, and stitch the blocks through a table with one row per
-block, which is small next to the data.
+helpers cut the ordering key into blocks of bounded size, solve each block
+in its own window partition, and stitch the blocks through a table with one
+row per block, which is small next to the data; sessions reduce the times
+to fixed-width buckets first.
 """
 
 from __future__ import annotations
@@ -32,35 +33,30 @@ def gaps_in_longs(values: DataFrame, col: str, block: int = 1 << 20) -> DataFram
         "size", F.col("gap_end") - F.col("gap_start") + 1)
 
 
-def session_starts(times: DataFrame, col: str, gap_seconds: float,
-                   block_seconds: int = 7 * 24 * 3600) -> DataFrame:
-    """Distinct timestamps with the start of the session each belongs to.
+def with_session_start(df: DataFrame, col: str, gap_seconds: float,
+                       bucket_seconds: float = 60.0) -> DataFrame:
+    """Add ``session_start`` to each row: the first time of its session, where a
+    session breaks wherever consecutive distinct times are more than
+    ``gap_seconds`` apart.
 
-    A session starts where the gap to the previous distinct timestamp
-    exceeds ``gap_seconds``.  Returns (``col``, session_start).
+    No break can fall inside a time bucket narrower than the gap, so the times
+    are first reduced to each bucket's earliest and latest value.  That table
+    is bounded by the time span, not by the rows, and one ordered pass over it
+    finds every break; the rows then join their bucket's session start.
     """
-    t = times.select(F.col(col).alias("t")).where(F.col("t").isNotNull()).distinct()
-    t = t.withColumn("us", F.unix_micros("t")).withColumn(
-        "b", F.floor(F.col("us") / (block_seconds * 1_000_000)))
-    w = Window.partitionBy("b").orderBy("us")
-    t = t.withColumn("prev_us", F.lag("us").over(w))
-    blocks = t.groupBy("b").agg(F.min("us").alias("lo"), F.max("us").alias("hi"))
-    blocks = blocks.withColumn("prev_hi", F.lag("hi").over(Window.orderBy("b")))
-    t = t.join(blocks.select("b", "prev_hi"), "b")
-    prev = F.coalesce(F.col("prev_us"), F.col("prev_hi"))
-    gap = gap_seconds * 1_000_000
-    t = t.withColumn("is_start", prev.isNull() | (F.col("us") - prev > gap))
-    # The start of a session is the latest start at or before each time; the
-    # per-block latest start is carried forward from earlier blocks.
-    t = t.withColumn("start_us", F.when(F.col("is_start"), F.col("us")))
-    t = t.withColumn("local_start", F.max("start_us").over(
-        w.rowsBetween(Window.unboundedPreceding, 0)))
-    carried = t.groupBy("b").agg(F.max("start_us").alias("block_last_start"))
-    carried = carried.withColumn("carried_start", F.max("block_last_start").over(
-        Window.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)))
-    t = t.join(carried.select("b", "carried_start"), "b")
-    start = F.coalesce(F.col("local_start"), F.col("carried_start"))
-    return t.select(F.col("t").alias(col), F.timestamp_micros(start).alias("session_start"))
+    width = int(min(bucket_seconds, gap_seconds) * 1_000_000)
+    gap = int(gap_seconds * 1_000_000)
+    us = F.unix_micros(F.col(col))
+    keyed = df.withColumn("_sb", F.floor(us / width))
+    buckets = keyed.where(F.col(col).isNotNull()).groupBy("_sb").agg(
+        F.min(us).alias("_lo"), F.max(us).alias("_hi"))
+    w = Window.orderBy("_sb")
+    buckets = buckets.withColumn("_prev_hi", F.lag("_hi").over(w))
+    buckets = buckets.withColumn("_start", F.when(
+        F.col("_prev_hi").isNull() | (F.col("_lo") - F.col("_prev_hi") > gap), F.col("_lo")))
+    buckets = buckets.select("_sb", F.timestamp_micros(F.max("_start").over(
+        w.rowsBetween(Window.unboundedPreceding, 0))).alias("session_start"))
+    return keyed.join(buckets, "_sb", "left").drop("_sb")
 
 
 def previous_max(df: DataFrame, keys: list[str], order: str, value: str,

@@ -16,7 +16,7 @@ from canopy.functions.geo import EARTH_RADIUS_KM, haversine, is_number, located
 from canopy.functions.flags import utc_date
 from canopy.functions.names import (canonical_district, canonical_genus, canonical_species,
                                     is_yes_loose, street_of)
-from canopy.operators.sequence import session_starts
+from canopy.operators.sequence import with_session_start
 from canopy.operators.stats import exact_median
 from canopy.schemas import LANDED_COLUMNS
 
@@ -263,9 +263,8 @@ def replay_overcount(landed: DataFrame) -> DataFrame:
 def landing_run_sessions(landed: DataFrame, gap_minutes: float = 30.0) -> DataFrame:
     """Landing runs rebuilt from landing times: a gap over ``gap_minutes``
     between consecutive distinct times starts a new run."""
-    starts = session_starts(landed, "landed_at", gap_minutes * 60.0)
-    rows = landed.select("landed_at", "idbase").join(starts, "landed_at")
-    return rows.groupBy("session_start").agg(
+    rows = with_session_start(landed.select("landed_at", "idbase"), "landed_at", gap_minutes * 60.0)
+    return rows.where(F.col("landed_at").isNotNull()).groupBy("session_start").agg(
         F.min("landed_at").alias("run_start"), F.max("landed_at").alias("run_end"),
         F.count(F.lit(1)).alias("rows"), F.countDistinct("idbase").alias("trees")
     ).select("run_start", "run_end", "rows", "trees")

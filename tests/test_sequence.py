@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from datetime import datetime, timedelta, timezone
 
-from canopy.operators.sequence import gaps_in_longs, previous_max, session_starts
+from canopy.operators.sequence import gaps_in_longs, previous_max, with_session_start
 
 
 def test_gaps_across_blocks(spark):
@@ -20,20 +20,22 @@ def test_gaps_across_blocks(spark):
     assert got == want
 
 
-def test_sessions_across_blocks(spark):
+def test_sessions_across_buckets(spark):
     rnd = random.Random(5)
     base = datetime(2024, 3, 1, tzinfo=timezone.utc)
-    times = sorted({base + timedelta(minutes=rnd.randrange(0, 20000)) for _ in range(300)})
-    df = spark.createDataFrame([(t,) for t in times], "t timestamp")
-    got = {r.t.replace(tzinfo=None): r.session_start.replace(tzinfo=None)
-           for r in session_starts(df, "t", 30 * 60, block_seconds=6 * 3600).collect()}
+    times = sorted({base + timedelta(seconds=rnd.randrange(0, 20000 * 60)) for _ in range(300)})
+    df = spark.createDataFrame([(t,) for t in times] * 2, "t timestamp")
     want, start, prev = {}, None, None
     for t in times:
         if prev is None or (t - prev).total_seconds() > 1800:
             start = t
-        want[t.astimezone(timezone.utc).replace(tzinfo=None)] = start.replace(tzinfo=None)
+        want[t.astimezone(timezone.utc).replace(tzinfo=None)] = start.astimezone(
+            timezone.utc).replace(tzinfo=None)
         prev = t
-    assert got == want
+    for bucket in (60, 1800):
+        out = with_session_start(df, "t", 30 * 60, bucket_seconds=bucket).collect()
+        got = {r.t.replace(tzinfo=None): r.session_start.replace(tzinfo=None) for r in out}
+        assert got == want and len(out) == 2 * len(times)
 
 
 def test_previous_max_across_blocks(spark):
