@@ -1,9 +1,12 @@
-"""Exact order statistics that stay partial-aggregated.
+"""Exact order statistics with bounded window partitions.
 
-An exact median needs the ordered values of each group.  Counting each
-(group, value) pair first collapses repeated values before the shuffle, so
-the window that follows sorts distinct values only and spills to disk if a
-group is large, instead of holding a whole group in memory.
+An exact median needs the ordered values of each group, but sorting every
+value of a group in one window partition would put a group holding a third
+of the data into one task.  Here values are first counted per (group,
+value), then per (group, bucket) of width ``bucket_width``; a window over the
+buckets, whose number per group is bounded by the value range, finds the
+bucket holding each middle rank, and only the values inside those buckets
+are sorted.
 """
 
 from __future__ import annotations
@@ -11,17 +14,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+_CLAMP = 1e12
 
-def exact_median(df: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
-    """Median of ``value`` per keys; for an even count, the mean of the two middle values."""
-    vc = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*keys).orderBy(value)
-    vc = (vc.withColumn("_cum", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-          .withColumn("_n", F.sum("_c").over(Window.partitionBy(*keys))))
-    k1 = F.floor((F.col("_n") + 1) / 2)
-    k2 = F.floor(F.col("_n") / 2) + 1
 
-    def at(k):
-        return F.when((F.col("_cum") - F.col("_c") < k) & (k <= F.col("_cum")), F.col(value))
+def _join_null_safe(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
+    """Inner join on ``cols`` where NULL matches NULL, keeping one copy of them."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in cols else F.col(c)
+                             for c in right.columns])
+    cond = None
+    for c in cols:
+        term = left[c].eqNullSafe(renamed[f"_r_{c}"])
+        cond = term if cond is None else cond & term
+    return left.join(renamed, cond).drop(*[f"_r_{c}" for c in cols])
+
 
-    return vc.groupBy(*keys).agg(((F.max(at(k1)) + F.max(at(k2))) / 2).alias(name))
+def exact_median(df: DataFrame, keys: list[str], value: str, name: str,
+                 bucket_width: float = 1e-3) -> DataFrame:
+    """Median of ``value`` per keys; for an even count, the mean of the two
+    middle values.  ``value`` must hold no NULL or NaN."""
+    v = F.col(value)
+    vc = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    clamped = F.least(F.greatest(v, F.lit(-_CLAMP)), F.lit(_CLAMP))
+    vc = vc.withColumn("_bk", F.floor(clamped / bucket_width))
+    per_bucket = vc.groupBy(*keys, "_bk").agg(F.sum("_c").alias("_bc"))
+    w = Window.partitionBy(*keys).orderBy("_bk")
+    per_bucket = (per_bucket
+                  .withColumn("_cum", F.sum("_bc").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+                  .withColumn("_n", F.sum("_bc").over(Window.partitionBy(*keys))))
+    ranks = {"_r1": F.floor((F.col("_n") + 1) / 2), "_r2": F.floor(F.col("_n") / 2) + 1}
+    targets = None
+    for label, rank in ranks.items():
+        inside = (F.col("_cum") - F.col("_bc") < rank) & (rank <= F.col("_cum"))
+        t = per_bucket.where(inside).select(
+            *keys, "_bk", F.lit(label).alias("_which"),
+            (rank - (F.col("_cum") - F.col("_bc"))).alias("_local"))
+        targets = t if targets is None else targets.unionByName(t)
+    key_cols = [*keys, "_bk"]
+    cand = _join_null_safe(vc, targets.select(*key_cols).distinct(), key_cols)
+    w2 = Window.partitionBy(*key_cols).orderBy(value)
+    cand = cand.withColumn("_cum2", F.sum("_c").over(w2.rowsBetween(Window.unboundedPreceding, 0)))
+    picked = _join_null_safe(cand, targets, key_cols).where(
+        (F.col("_cum2") - F.col("_c") < F.col("_local")) & (F.col("_local") <= F.col("_cum2")))
+    return picked.groupBy(*keys).agg(
+        ((F.max(F.when(F.col("_which") == "_r1", v)) + F.max(F.when(F.col("_which") == "_r2", v)))
+         / 2).alias(name))
