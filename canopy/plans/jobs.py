@@ -96,11 +96,15 @@ def landing_job(messages: DataFrame, path: str, fmt: str = "parquet",
 # Reports -----------------------------------------------------------------
 
 def parquet_history_sink(root: str) -> Sink:
-    """Append each report to ``<root>/<table>``, partitioned by run."""
-    from canopy.sources.history import history_append
+    """Write each report to ``<root>/<table>``, partitioned by run.
+
+    A run's snapshot replaces that run's partition only, so re-running a run
+    that failed half-way leaves one snapshot per table, not two.
+    """
+    from canopy.sources.history import history_write_run
 
     def write(table: str, df: DataFrame) -> None:
-        history_append(df, f"{root.rstrip('/')}/{table}")
+        history_write_run(df, f"{root.rstrip('/')}/{table}")
     return write
 
 
