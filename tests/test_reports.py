@@ -11,7 +11,7 @@ from canopy.schemas import LANDED_SCHEMA
 
 RUN = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
-# (copies, district, species, circumference, height, flag, lon, lat)
+# Made-up golden rows: (copies, district, species, circumference, height, flag, lon, lat)
 GOLDEN = [
     (1, "A", "alba", 100, 10, "OUI", 2.25, 48.75), (1, "A", "alba", 110, 12, "NON", 2.25, 48.75),
     (1, "A", "alba", 120, 14, "oui", 2.5, None), (1, "B", "alba", 130, 16, None, None, None),
