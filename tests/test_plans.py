@@ -48,3 +48,29 @@ def test_name_folding_runs_after_the_first_aggregate(spark, data_dir):
     udf_at = plan.index("ArrowEvalPython")
     # The UDF consumes the per-spelling aggregate, which follows the scan.
     assert plan.index("HashAggregate(keys=[espece", udf_at) > udf_at
+
+
+# Runners that write, fit models or iterate run jobs while they are built.
+_ACTIVE = {"landing_job", "report_job", "page_ingest", "end_to_end_run", "history_backfill",
+           "species_history_backfill", "history_partition_write", "history_jdbc_append",
+           "landing_csv_export", "inventory_merge", "incremental_page_ingest",
+           "incremental_landing", "streaming_quarantine", "streaming_district_counts",
+           "streaming_top_species", "streaming_arrivals_hourly", "streaming_dedup_messages",
+           "streaming_inventory_upsert", "neighbor_components", "location_clusters",
+           "remarkable_classifier"}
+_FOLDING = {"species_name_canonical", "district_name_canonical", "genus_species_conflicts",
+            "remarkable_stats_normalized"}
+
+
+def test_no_row_at_a_time_python(spark, data_dir):
+    import inspect
+
+    from canopy import runners as R
+    folder = str(data_dir / "sf0.001")
+    names = [n for n, f in inspect.getmembers(R, inspect.isfunction)
+             if f.__module__ == R.__name__ and not n.startswith("_") and n not in _ACTIVE]
+    assert len(names) > 50
+    for name in names:
+        plan = _plan(getattr(R, name)(spark, folder))
+        assert "BatchEvalPython" not in plan, name
+        assert ("ArrowEvalPython" in plan) == (name in _FOLDING), name
