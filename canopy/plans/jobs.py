@@ -78,18 +78,28 @@ def output_contract(landed: DataFrame, run_ts: datetime) -> DataFrame:
 
 # Landing -----------------------------------------------------------------
 
+LANDING_RUN_COLUMN = "landing_run"
+
+
 def landing_job(messages: DataFrame, path: str, fmt: str = "parquet",
-                options: dict[str, str] | None = None) -> int:
+                options: dict[str, str] | None = None, run_id: str | None = None) -> int:
     """Decode and parse every message and append the records to ``path``.
 
     Returns the rows written.  An empty topic writes nothing; the emptiness
-    check reads at most one message.
+    check reads at most one message.  With ``run_id`` the rows go to that
+    run's partition of the landing folder and replace it, so re-running a
+    failed run lands its rows once; without it they are appended.
     """
     records = parse_messages(messages)
     if records.isEmpty():
         return 0
     observed, obs = observe_rows(records, "landing")
-    observed.write.mode("append").format(fmt).options(**(options or {})).save(path)
+    if run_id is None:
+        observed.write.format(fmt).options(**(options or {})).mode("append").save(path)
+    else:
+        (observed.withColumn(LANDING_RUN_COLUMN, F.lit(run_id)).write.format(fmt)
+         .options(**(options or {})).mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(LANDING_RUN_COLUMN).save(path))
     return int(obs.get["rows"])
 
 
