@@ -253,13 +253,15 @@ def read_back(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame
 
 
 def sql_history_append(report: DataFrame, table: str, url: str,
-                       properties: dict[str, str] | None = None) -> None:
+                       properties: dict[str, str] | None = None) -> int:
     """Check, conform and append a report to its SQL history table.
 
     Fails before writing when a count overflows INT or a text is wider than
     its column.  The table is created with its declared types if absent; an
     embedded Derby database keeps text columns as CLOB, since Spark binds
     NULL text as CLOB, and the width check above enforces the widths.
+    Returns the rows appended.  Each partition commits on its own, so a
+    retried append can add rows twice: the SQL history is at-least-once.
     """
     from canopy.sources.history import declared_column_types, jdbc_append
     bad = violations(report, table).collect()
@@ -268,7 +270,9 @@ def sql_history_append(report: DataFrame, table: str, url: str,
     types = declared_column_types(table)
     if url.startswith("jdbc:derby:"):
         types = ", ".join(p for p in types.split(", ") if "VARCHAR" not in p and "TIMESTAMP" not in p)
-    jdbc_append(conform(report, table), url, table, properties, column_types=types)
+    observed, obs = observe_rows(conform(report, table), table)
+    jdbc_append(observed, url, table, properties, column_types=types)
+    return int(obs.get["rows"])
 
 
 # Answer SQL (DuckDB) -----------------------------------------------------
