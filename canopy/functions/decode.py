@@ -128,9 +128,11 @@ def bare_non_finite(text: Column) -> Column:
     Spark's JSON writer quotes them, which would turn a number into a string;
     the reader accepts the bare tokens, so the value round-trips unchanged.
     """
-    return F.regexp_replace(
+    fixed = F.regexp_replace(
         text, r'(?<!\\)"(circonferenceencm|hauteurenm|lon|lat)":"(NaN|Infinity|-Infinity)"',
         '"$1":$2')
+    # A plain substring test spares the regex on the texts that need nothing.
+    return F.when(text.contains('":"NaN"') | text.contains('Infinity"'), fixed).otherwise(text)
 
 
 def explode_results(pages: DataFrame, body: str = "body", keep: list[str] | None = None) -> DataFrame:
@@ -140,16 +142,18 @@ def explode_results(pages: DataFrame, body: str = "body", keep: list[str] | None
     JSON texts as Spark's reader re-writes them (compact, key order kept).
     """
     keep = keep or []
-    res = page_results(F.col(body))
+    parsed = pages.select(*keep, F.col(body).alias("_body"),
+                          page_results(F.col(body)).alias("_raw"))
     # The string reader gives a JSON string element as its bare text.  Pages
     # holding an element that is not an object are re-read as VARIANT, and
     # those elements written back as JSON; object elements keep their text.
-    odd = F.exists(res, lambda x: x.isNotNull() & ~x.startswith("{"))
-    typed = F.from_json(F.col(body), "results array<variant>").getField("results")
+    raw = F.col("_raw")
+    odd = F.exists(raw, lambda x: x.isNotNull() & ~x.startswith("{"))
+    typed = F.from_json(F.col("_body"), "results array<variant>").getField("results")
     res = F.when(odd, F.transform(
-        res, lambda x, i: F.when(x.isNull() | x.startswith("{"), x).otherwise(F.to_json(typed[i]))
-    )).otherwise(res)
-    return (pages.select(*keep, res.alias("_results"))
+        raw, lambda x, i: F.when(x.isNull() | x.startswith("{"), x).otherwise(F.to_json(typed[i]))
+    )).otherwise(raw)
+    return (parsed.select(*keep, res.alias("_results"))
             .select(*keep, F.posexplode("_results").alias("pos", "element"))
             .withColumn("element", bare_non_finite(F.col("element"))))
 

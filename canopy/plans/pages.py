@@ -28,7 +28,9 @@ def explode_pages(pages: DataFrame) -> DataFrame:
 def page_records(pages: DataFrame) -> DataFrame:
     """Elements of successful pages with their source position:
     page_id, page_offset, fetched_at, pos, source_offset, element."""
-    rows = explode_results(successful(pages), "body",
+    # The explode itself gives no rows for a body without a results array, so
+    # only the status needs filtering: each body is parsed once.
+    rows = explode_results(pages.where(F.col("http_status") == 200), "body",
                            keep=["page_id", "page_offset", "fetched_at"])
     return rows.withColumn("pos", F.col("pos").cast("int")).withColumn(
         "source_offset", F.col("page_offset") + F.col("pos"))
