@@ -54,7 +54,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     session without the setting is an error, since a machine-local folder
     would not be visible to the executors.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A Spark Connect session has no local context: the server owns the
+        # checkpoint folder, and work tables go beside it.
+        root = spark.conf.get(CHECKPOINT_KEY, None)
+        if not root:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        return root
     current = sc._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get()
