@@ -153,8 +153,12 @@ def explode_results(pages: DataFrame, body: str = "body", keep: list[str] | None
     res = F.when(odd, F.transform(
         raw, lambda x, i: F.when(x.isNull() | x.startswith("{"), x).otherwise(F.to_json(typed[i]))
     )).otherwise(raw)
+    # An outer explode, then dropping pages without elements: for a plain
+    # explode Catalyst infers a non-empty filter that repeats the whole
+    # results expression, parsing every body again.
     return (parsed.select(*keep, res.alias("_results"))
-            .select(*keep, F.posexplode("_results").alias("pos", "element"))
+            .select(*keep, F.posexplode_outer("_results").alias("pos", "element"))
+            .where(F.col("pos").isNotNull())
             .withColumn("element", bare_non_finite(F.col("element"))))
 
 
