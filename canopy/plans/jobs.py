@@ -2,9 +2,10 @@
 
 Jobs take their inputs as DataFrames and their outputs as paths or sink
 callables, so the same job runs against Kafka and a SQL database in
-production and against folders of files in tests.  Each job reads its
-source once: the report job caches only the columns the reports use, and
-row counts are observed while writing rather than recounted after.
+production and against folders of files in tests.  The report job reads
+the landing table in three passes (two small aggregates and the located
+rows) and caches only the aggregates; row counts are observed while writing
+rather than recounted after; every write can be repeated for the same run.
 """
 
 from __future__ import annotations
