@@ -3,8 +3,8 @@
 Jobs take their inputs as DataFrames and their outputs as paths or sink
 callables, so the same job runs against Kafka and a SQL database in
 production and against folders of files in tests.  The report job reads
-the landing table in three passes (two small aggregates and the located
-rows) and caches only the aggregates; row counts are observed while writing
+the landing table in two passes (one aggregate over two grouping sets, and
+the located rows) and caches only the aggregates; row counts are observed while writing
 rather than recounted after; every write can be repeated for the same run.
 """
 
@@ -119,25 +119,41 @@ def parquet_history_sink(root: str) -> Sink:
     return write
 
 
-def district_summary(landed: DataFrame) -> DataFrame:
-    """One pass per district: rows, rows flagged OUI, located rows and the
-    longest species and flag texts among them (for the width check)."""
+def summaries(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The district and species summaries from one scan of the landing table.
+
+    One aggregate over the grouping sets (district) and (species): Spark
+    expands each row once per set and aggregates partially before the
+    shuffle, so the table is read once for both.  Per district: rows, rows
+    flagged OUI, located rows and the longest species and flag texts among
+    them (for the width check).  Per species: all rows, and count, mean, max
+    and min of the measured heights (NULL heights are skipped).
+    """
     located = F.col("lat").isNotNull() & F.col("lon").isNotNull()
-    return landed.groupBy("arrondissement").agg(
-        F.count(F.lit(1)).alias("total_trees"),
+    h = F.col("hauteurenm")
+    both = landed.groupingSets([["arrondissement"], ["espece"]], "arrondissement", "espece").agg(
+        F.grouping_id().alias("_set"),
+        F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("remarquable") == "OUI", F.lit(1))).alias("remarkable_trees"),
         F.count(F.when(located, F.lit(1))).alias("_located"),
         F.max(F.when(located, F.char_length("espece"))).alias("_espece_len"),
-        F.max(F.when(located, F.char_length("remarquable"))).alias("_flag_len"))
+        F.max(F.when(located, F.char_length("remarquable"))).alias("_flag_len"),
+        F.count(h).alias("measured"), F.avg(h).alias("avg_height"),
+        F.max(h).alias("max_height"), F.min(h).alias("min_height"))
+    districts = both.where(F.col("_set") == 1).select(
+        "arrondissement", F.col("rows").alias("total_trees"), "remarkable_trees", "_located",
+        "_espece_len", "_flag_len")
+    species = both.where(F.col("_set") == 2).select(
+        "espece", "rows", "measured", "avg_height", "max_height", "min_height")
+    return districts, species
+
+
+def district_summary(landed: DataFrame) -> DataFrame:
+    return summaries(landed)[0]
 
 
 def species_summary(landed: DataFrame) -> DataFrame:
-    """One pass per species: all rows, and count, mean, max and min of the
-    measured heights (NULL heights are skipped by every aggregate)."""
-    h = F.col("hauteurenm")
-    return landed.groupBy("espece").agg(
-        F.count(F.lit(1)).alias("rows"), F.count(h).alias("measured"),
-        F.avg(h).alias("avg_height"), F.max(h).alias("max_height"), F.min(h).alias("min_height"))
+    return summaries(landed)[1]
 
 
 def _geo_width_violations(districts: DataFrame) -> DataFrame:
@@ -154,9 +170,9 @@ def _geo_width_violations(districts: DataFrame) -> DataFrame:
 def report_job(landed: DataFrame, run_ts: datetime, sink: Sink) -> DataFrame:
     """Compute the five reports with one run time and append each to its table.
 
-    Four reports come from two small aggregates over the landing table (per
-    district and per species); the fifth, every located row, is one filtering
-    pass written straight to its table.  Only the aggregates are cached, so
+    Four reports come from one aggregate over two grouping sets (per district
+    and per species); the fifth, every located row, is one filtering pass
+    written straight to its table.  Only the aggregates are cached, so
     the job never holds the landing table in executor storage.  Every report
     is checked against its declared table before anything is written; an
     empty input writes nothing.  Returns (table_name, rows_written).
@@ -165,8 +181,9 @@ def report_job(landed: DataFrame, run_ts: datetime, sink: Sink) -> DataFrame:
     schema = "table_name string, rows_written long"
     if landed.isEmpty():
         return spark.createDataFrame([], schema)
-    districts = district_summary(landed).persist(StorageLevel.MEMORY_AND_DISK)
-    species = species_summary(landed).persist(StorageLevel.MEMORY_AND_DISK)
+    both = summaries(landed)
+    districts = both[0].persist(StorageLevel.MEMORY_AND_DISK)
+    species = both[1].persist(StorageLevel.MEMORY_AND_DISK)
     try:
         reports = {
             "trees_by_arrondissement": stamp_run(
