@@ -119,19 +119,18 @@ def parquet_history_sink(root: str) -> Sink:
     return write
 
 
-def summaries(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The district and species summaries from one scan of the landing table.
-
-    One aggregate over the grouping sets (district) and (species): Spark
-    expands each row once per set and aggregates partially before the
-    shuffle, so the table is read once for both.  Per district: rows, rows
+def summary_sets(landed: DataFrame) -> DataFrame:
+    """The district and species summaries as one aggregate over two grouping
+    sets: Spark expands each row once per set and aggregates partially before
+    the shuffle, so one scan of the landing table serves both.  ``_set`` is 1
+    for district rows and 2 for species rows.  Per district: rows, rows
     flagged OUI, located rows and the longest species and flag texts among
     them (for the width check).  Per species: all rows, and count, mean, max
     and min of the measured heights (NULL heights are skipped).
     """
     located = F.col("lat").isNotNull() & F.col("lon").isNotNull()
     h = F.col("hauteurenm")
-    both = landed.groupingSets([["arrondissement"], ["espece"]], "arrondissement", "espece").agg(
+    return landed.groupingSets([["arrondissement"], ["espece"]], "arrondissement", "espece").agg(
         F.grouping_id().alias("_set"),
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("remarquable") == "OUI", F.lit(1))).alias("remarkable_trees"),
@@ -140,22 +139,18 @@ def summaries(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.max(F.when(located, F.char_length("remarquable"))).alias("_flag_len"),
         F.count(h).alias("measured"), F.avg(h).alias("avg_height"),
         F.max(h).alias("max_height"), F.min(h).alias("min_height"))
-    districts = both.where(F.col("_set") == 1).select(
+
+
+def split_summaries(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(districts, species) from the grouping-sets aggregate."""
+    districts = sets.where(F.col("_set") == 1).select(
         "arrondissement", F.col("rows").alias("total_trees"), "remarkable_trees", "_located",
         "_espece_len", "_flag_len")
-    species = both.where(F.col("_set") == 2).select(
+    species = sets.where(F.col("_set") == 2).select(
         "espece", "rows", "measured", "avg_height", "max_height", "min_height")
     return districts, species
 
 
-def district_summary(landed: DataFrame) -> DataFrame:
-    return summaries(landed)[0]
-
-
-def species_summary(landed: DataFrame) -> DataFrame:
-    return summaries(landed)[1]
-
-
 def _geo_width_violations(districts: DataFrame) -> DataFrame:
     """Width violations of the located-rows report, decided from the district
     summary: does any located row carry a text wider than its column?"""
@@ -181,9 +176,8 @@ def report_job(landed: DataFrame, run_ts: datetime, sink: Sink) -> DataFrame:
     schema = "table_name string, rows_written long"
     if landed.isEmpty():
         return spark.createDataFrame([], schema)
-    both = summaries(landed)
-    districts = both[0].persist(StorageLevel.MEMORY_AND_DISK)
-    species = both[1].persist(StorageLevel.MEMORY_AND_DISK)
+    sets = summary_sets(landed).persist(StorageLevel.MEMORY_AND_DISK)
+    districts, species = split_summaries(sets)
     try:
         reports = {
             "trees_by_arrondissement": stamp_run(
@@ -211,8 +205,7 @@ def report_job(landed: DataFrame, run_ts: datetime, sink: Sink) -> DataFrame:
             written.append((name, int(obs.get["rows"])))
         return spark.createDataFrame(written, schema)
     finally:
-        districts.unpersist()
-        species.unpersist()
+        sets.unpersist()
 
 
 # The whole data path -----------------------------------------------------
