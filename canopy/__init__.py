@@ -12,6 +12,7 @@ Layout:
     plans/      the reports, audits and analyses, one function per question
     streaming/  Structured Streaming versions of the landing and counts
     runners     one (spark, tables_folder) entry per query, for batch runs
+    __main__    ``python -m canopy <query> <tables_folder>`` runs one of them
 """
 
 __version__ = "0.1.0"
