@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from canopy.llm.spans import merged
 from canopy.llm.work import whole_text
 
 # Words are runs of a-z, 0-9 and all bytes of non-ASCII characters, after lower-casing A-Z.
@@ -76,17 +77,6 @@ class PatternTables:
         return spans, items
 
 
-def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Sorted, disjoint spans that cover the same positions."""
-    out: list[tuple[int, int]] = []
-    for start, end in sorted(spans):
-        if out and start <= out[-1][1]:
-            out[-1] = (out[-1][0], max(end, out[-1][1]))
-        else:
-            out.append((start, end))
-    return out
-
-
 def _search_part(texts: DataFrame, tables: PatternTables, last: bool) -> DataFrame:
     """Add one part's occurrences to each row; the text goes on while parts follow."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

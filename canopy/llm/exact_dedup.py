@@ -68,10 +68,9 @@ def exact_duplicates(docs: DataFrame, index: DigestIndex) -> DataFrame:
     groups = digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"),
                                            F.count(F.lit(1)).alias("group_size"))
     index.add(groups)
-    # The index is read by path here, as a plain table: with both sides
-    # shuffled, adaptive execution can split a digest that very many rows share.
-    entries = index.spark.read.schema(index.entries().schema).parquet(index.path)
-    known = groups.select("digest", "group_size").join(entries, "digest")
+    # Written out first, so that both sides of the last join are shuffled for it
+    # alone: adaptive execution can then split a digest that very many rows share.
+    known = saved(groups.select("digest", "group_size").join(index.entries(), "digest"), "known")
     return digests.join(known, "digest").select(
         "doc_id", "digest", "keep_id", "group_size",
         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"))

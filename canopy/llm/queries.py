@@ -7,14 +7,28 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canopy.llm.chunk_dedup import repeated_chunks
 from canopy.llm.decontaminate import benchmark_passages
 from canopy.llm.exact_dedup import DigestIndex, exact_duplicates
+from canopy.llm.mixing import mix_plan, words_taken
 from canopy.llm.simhash import near_duplicates
+from canopy.llm.suffix_dedup import repeated_substrings
 from canopy.llm.token_counts import token_counts
 from canopy.session import work_folder
 from canopy.sources.tables import read_table
 
 
+def cycled_weights(sources: list[str | None]) -> list[float]:
+    """Weights 5, 2, 1, repeating."""
+    return [(5.0, 2.0, 1.0)[i % 3] for i in range(len(sources))]
+
+
+def document_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document that a mix of 1.5 times the collection takes."""
+    plan = mix_plan(read_table(spark, folder, "documents"), cycled_weights, share=1.5, most=2.0)
+    return plan.select("doc_id", "size", "source_size", "target", words_taken().alias("taken"))
+
+
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of each document, and whether they exceed a context of 4096."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -47,3 +61,18 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     found = near_duplicates(read_table(spark, folder, "documents"), shingle=4, max_bits=4)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                         "component_id")
+
+
+def _with_digest(cut: DataFrame) -> DataFrame:
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans",
+                      F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of each document that 100-byte repeats of earlier text cover."""
+    return _with_digest(repeated_substrings(read_table(spark, folder, "documents"), 100))
+
+
+def document_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of each document in chunks that already stand earlier."""
+    return _with_digest(repeated_chunks(read_table(spark, folder, "documents")))
