@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from canopy.llm.chunk_dedup import repeated_chunks
 from canopy.llm.decontaminate import benchmark_passages
 from canopy.llm.exact_dedup import DigestIndex, exact_duplicates
+from canopy.llm.language import LanguageModel, page_languages
 from canopy.llm.mixing import mix_plan, words_taken
+from canopy.llm.quality import QualityModel
 from canopy.llm.simhash import near_duplicates
 from canopy.llm.suffix_dedup import repeated_substrings
 from canopy.llm.token_counts import token_counts
+from canopy.llm.toxicity import ToxicityModel
 from canopy.session import work_folder
 from canopy.sources.tables import read_table
 
@@ -76,3 +79,27 @@ def document_repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
 def document_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes of each document in chunks that already stand earlier."""
     return _with_digest(repeated_chunks(read_table(spark, folder, "documents")))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document, learnt from three quarters of the labels.
+
+    A document is held out when the CRC-32 of its id leaves 2 on division by 4."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    known = read_table(spark, folder, "labels").where(~held_out)
+    return ToxicityModel.train(docs, known).score(docs).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def page_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of each web page, with trigrams learnt from the documents."""
+    return page_languages(read_table(spark, folder, "pages"),
+                          LanguageModel.train(read_table(spark, folder, "documents")))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each document, learnt from heuristic labellers."""
+    docs = read_table(spark, folder, "documents")
+    return QualityModel.train(docs).score(docs)
