@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canopy.llm.work import whole_text
@@ -14,13 +14,10 @@ from canopy.llm.work import whole_text
 NO_ID = -(1 << 63)
 
 
-def known_id() -> Column:
-    return F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
-
-
 def texts_by_id(docs: DataFrame) -> DataFrame:
     """id (doc_id, a missing one as the smallest number) and text as UTF-8 bytes."""
-    return docs.select(known_id().alias("id"), whole_text().cast("binary").alias("text"))
+    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"),
+                       whole_text().cast("binary").alias("text"))
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -54,12 +51,13 @@ def without_spans(docs: DataFrame, spans: DataFrame, min_run: int = 1) -> DataFr
                 runs.append(len(gone))
                 kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
             yield pa.record_batch({
-                "doc_id": batch["doc_id"], "n_bytes": pa.array(sizes, pa.int64()),
+                "id": batch["id"], "n_bytes": pa.array(sizes, pa.int64()),
                 "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(runs, pa.int64()),
                 "kept": pa.array(kept, pa.binary())})
 
     by_id = spans.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), known_id().alias("id"),
-                        whole_text().cast("binary").alias("text"))
-    return texts.join(by_id, "id", "left").select("doc_id", "text", "spans").mapInArrow(
-        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    # Joined as in other steps on ``texts_by_id``, so that Spark shuffles the texts once for all.
+    found = texts_by_id(docs).join(by_id, "id", "left").mapInArrow(
+        cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return found.select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"),
+                        "n_bytes", "n_removed", "n_spans", "kept")

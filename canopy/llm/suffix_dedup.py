@@ -19,6 +19,7 @@ windows with one anchor form a segment, about a third of the windows long.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 
@@ -27,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from canopy.llm.spans import texts_by_id, without_spans
+from canopy.llm.spans import merged, texts_by_id, without_spans
 
 _ANCHOR = 16
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -169,7 +170,7 @@ def _sorted_runs(batches: Iterator[pa.RecordBatch], length: int, shares: int) ->
     spans already known to repeat."""
     for batch in batches:
         first: dict[tuple[bytes, bytes], tuple[int, int, int]] = {}
-        settled: list[tuple[int, int, int]] = []
+        settled: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for id_, text, repeated in zip(batch["id"].to_pylist(), batch["text"], batch["anchors"]):
             text = text.as_py()
             key, at, low, high = anchors(text, length)
@@ -180,11 +181,11 @@ def _sorted_runs(batches: Iterator[pa.RecordBatch], length: int, shares: int) ->
                 if held[:2] != place[:2]:
                     if place < held:
                         first[segment], place = place, held
-                    settled.append((place[0], place[1] - a + b, place[1] - a + c + length))
+                    settled[place[0]].append((place[1] - a + b, place[1] - a + c + length))
         rows = []
         if settled:
-            ids, starts, ends = zip(*settled)
-            rows.append({"share": settled[0][0] % shares, "ids": ids, "starts": starts, "ends": ends,
+            ids, starts, ends = zip(*((i, *span) for i, spans in settled.items() for span in merged(spans)))
+            rows.append({"share": ids[0] % shares, "ids": ids, "starts": starts, "ends": ends,
                          "shared": [], "rests": [], "lefts": []})
         runs = sorted(first.items(), key=lambda x: (x[1][2], x[0][0]))
         for share, run in groupby(runs, key=lambda x: x[1][2]):
