@@ -107,7 +107,7 @@ def mix_plan(docs: DataFrame, weigh: Callable[[list[str | None]], list[float]],
 
     # Where each document starts on its source's line: sums inside buckets of
     # bounded size, then over the buckets, so a large source takes many tasks.
-    buckets = max(n for _, _, n in totals.values()) // 20_000 + 1 if totals else 1
+    buckets = max(n for _, _, n in totals.values()) // 2_000 + 1 if totals else 1
     order = F.xxhash64("doc_id", F.lit(seed))
     dealt = sized.withColumn("order", order).withColumn("bucket", F.pmod("order", F.lit(buckets)))
     lines = Window.partitionBy("key", "bucket").orderBy("order", "doc_id", "size") \
