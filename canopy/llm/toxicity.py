@@ -89,7 +89,8 @@ class ToxicityModel:
         """
         labels = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
         texts = docs.select("doc_id", whole_text().alias("text"))
-        ratios, share = log_ratios(texts.join(labels, "doc_id"))
+        # Labels grow with the documents, so they are never broadcast.
+        ratios, share = log_ratios(texts.join(labels.hint("merge"), "doc_id"))
         features, judged, grams = [], [], Grams()
         for label in (0, 1):
             chosen = labels.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(sample)
