@@ -26,9 +26,8 @@ from canopy.sources.tables import read_table
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose doc_id isn't among the rejected ones.
 
-    Only rejected ids travel: while they are few, adaptive execution sends them
-    to the documents instead of shuffling the texts."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    The rejected ids grow with the documents, so they are never broadcast."""
+    return docs.join(rejected.select("doc_id").hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
