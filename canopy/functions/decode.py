@@ -25,6 +25,20 @@ def valid_utf8(text: Column) -> Column:
     return F.call_function("is_valid_utf8", text)
 
 
+def one_json_value(text: Column) -> Column:
+    """True when the text is exactly one JSON value, with nothing before or after it.
+
+    Spark's reader stops at the end of the first value.  The text is therefore
+    read as the first element of an array whose second is the text's own hash:
+    text that goes on after its value, or closes the array itself, can't put
+    that hash in second place.  The token NaN is accepted, single quotes aren't.
+    """
+    mark = F.xxhash64(text).cast("string")
+    read = F.from_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), "array<string>",
+                       {"allowSingleQuotes": "false"})
+    return F.coalesce((F.size(read) == 2) & (F.get(read, F.lit(1)) == mark), F.lit(False))
+
+
 def parse_wire(text: Column) -> Column:
     """Parse one wire record permissively against the declared schema.
 
@@ -94,8 +108,10 @@ def parse_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFr
     """Kafka frames to flat landing records, one row per message."""
     keep = keep or []
     text = decode_utf8(F.col("value"))
-    # Invalid UTF-8 gives a NULL record, whatever the bytes would parse to.
-    parsed = messages.select(*keep, F.when(valid_utf8(text), parse_wire(text)).alias("record"),
+    # Invalid UTF-8, or more than one JSON value, gives a NULL record, whatever
+    # the first value would parse to.
+    good = valid_utf8(text) & one_json_value(text)
+    parsed = messages.select(*keep, F.when(good, parse_wire(text)).alias("record"),
                              text.alias("_text"))
     return flatten_record(parsed, "record", keep, text="_text")
 
@@ -109,17 +125,12 @@ def top_level_map(text: Column) -> Column:
     return F.from_json(text, "map<string,string>")
 
 
-def json_value_count(text: Column) -> Column:
-    """Number of JSON values the text holds: 1 for valid JSON, else 0 or NULL."""
-    return F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>"))
-
-
 def page_results(body: Column) -> Column:
     """The results array of a page body, as raw JSON texts.
 
-    NULL when the body is not a JSON object or results is not an array.
+    NULL when the body is not one JSON object or results is not an array.
     """
-    return F.from_json(body, PAGE_SCHEMA).getField("results")
+    return F.when(one_json_value(body), F.from_json(body, PAGE_SCHEMA).getField("results"))
 
 
 def bare_non_finite(text: Column) -> Column:
@@ -135,6 +146,17 @@ def bare_non_finite(text: Column) -> Column:
     return F.when(text.contains('":"NaN"') | text.contains('Infinity"'), fixed).otherwise(text)
 
 
+def _numbers_bare(text: Column, typed: Column) -> Column:
+    """``bare_non_finite`` for the fields that were numbers; quoted ones stay text."""
+    for path in ("circonferenceencm", "hauteurenm", "geo_point_2d.lon", "geo_point_2d.lat"):
+        value = F.call_function("try_variant_get", typed, F.lit("$." + path), F.lit("variant"))
+        number = F.call_function("schema_of_variant", value).rlike(_JSON_NUMBER)
+        text = F.when(number, F.regexp_replace(
+            text, rf'(?<!\\)"({path.rpartition(".")[2]})":"(NaN|Infinity|-Infinity)"', '"$1":$2')) \
+            .otherwise(text)
+    return text
+
+
 def explode_results(pages: DataFrame, body: str = "body", keep: list[str] | None = None) -> DataFrame:
     """One row per element of each page's results array: keep..., pos, element.
 
@@ -144,22 +166,25 @@ def explode_results(pages: DataFrame, body: str = "body", keep: list[str] | None
     keep = keep or []
     parsed = pages.select(*keep, F.col(body).alias("_body"),
                           page_results(F.col(body)).alias("_raw"))
-    # The string reader gives a JSON string element as its bare text.  Pages
-    # holding an element that is not an object are re-read as VARIANT, and
-    # those elements written back as JSON; object elements keep their text.
+    # The string reader gives a JSON string element as its bare text, and writes
+    # the tokens NaN and Infinity as strings.  Pages holding such elements are
+    # re-read as VARIANT, which keeps types; all other elements keep their text.
     raw = F.col("_raw")
-    odd = F.exists(raw, lambda x: x.isNotNull() & ~x.startswith("{"))
+
+    def non_finite(x: Column) -> Column:
+        return x.contains('":"NaN"') | x.contains('Infinity"')
+
+    odd = F.exists(raw, lambda x: x.isNotNull() & (~x.startswith("{") | non_finite(x)))
     typed = F.from_json(F.col("_body"), "results array<variant>").getField("results")
     res = F.when(odd, F.transform(
-        raw, lambda x, i: F.when(x.isNull() | x.startswith("{"), x).otherwise(F.to_json(typed[i]))
-    )).otherwise(raw)
+        raw, lambda x, i: F.when(x.isNull(), x).when(~x.startswith("{"), F.to_json(typed[i]))
+        .when(non_finite(x), _numbers_bare(x, typed[i])).otherwise(x))).otherwise(raw)
     # An outer explode, then dropping pages without elements: for a plain
     # explode Catalyst infers a non-empty filter that repeats the whole
     # results expression, parsing every body again.
     return (parsed.select(*keep, res.alias("_results"))
             .select(*keep, F.posexplode_outer("_results").alias("pos", "element"))
-            .where(F.col("pos").isNotNull())
-            .withColumn("element", bare_non_finite(F.col("element"))))
+            .where(F.col("pos").isNotNull()))
 
 
 def encode_record(landed: DataFrame) -> DataFrame:
@@ -183,6 +208,6 @@ def wire_field_names() -> Column:
 
 __all__ = [
     "decode_utf8", "valid_utf8", "parse_wire", "flatten_record",
-    "parse_messages", "top_level_map", "json_value_count", "page_results",
+    "parse_messages", "top_level_map", "one_json_value", "page_results",
     "explode_results", "encode_record", "wire_field_names", "bare_non_finite", "json_number",
 ]

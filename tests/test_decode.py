@@ -75,3 +75,29 @@ def test_page_elements_are_json_text(spark):
     assert json.loads(got[(1, 4)]) is True and json.loads(got[(1, 5)]) == [1, 2]
     assert json.loads(got[(1, 6)]) == 2.5
     assert got[(2, 0)] == '{"idbase":"1","hauteurenm":NaN}'
+
+
+def test_a_value_is_exactly_one_json_object(spark):
+    # Made-up values that hold more, or other, than one JSON value.
+    bad = ['{"idbase":"1"} garbage', "{'idbase':'q'}", '{"idbase":"1"}],[', '{"idbase":"1"} {"idbase":"2"}',
+           '{"idbase":"1"}, 0], [1', '{"idbase":"1"},']
+    frames = _frames(spark, [v.encode() for v in [*bad, ' {"idbase":"7"}\n']])
+    rows = {r.offset: r.idbase for r in parse_messages(frames, keep=["offset"]).collect()}
+    reasons = {r.offset: r.reason for r in message_quarantine(frames).collect()}
+    assert rows == {i: None for i in range(len(bad))} | {len(bad): "7"}
+    assert reasons == {i: "malformed_json" for i in range(len(bad))}
+    from canopy.functions.decode import explode_results
+    pages = spark.createDataFrame([('{"results": [{"idbase": "1"}]} more',), ('{"results": [{"idbase": "2"}]}',)],
+                                  "body string")
+    assert [r.element for r in explode_results(pages).collect()] == ['{"idbase":"2"}']
+
+
+def test_quoted_nan_on_a_page_stays_text(spark):
+    from canopy.functions.decode import explode_results
+    # A made-up page with the same word as a number and as a text.
+    body = '{"results": [{"idbase": "1", "hauteurenm": "NaN", "circonferenceencm": NaN}]}'
+    pages = spark.createDataFrame([(body,)], "body string")
+    element = explode_results(pages).first().element
+    assert element == '{"idbase":"1","hauteurenm":"NaN","circonferenceencm":NaN}'
+    row = parse_messages(_frames(spark, [element.encode()])).first()
+    assert row.hauteurenm is None and math.isnan(row.circonferenceencm)
