@@ -3,12 +3,15 @@
 The default landing format is Parquet.  CSV with a header per part file
 is supported for readers that expect it; ``LOSSLESS_CSV`` are the options
 that keep NULL apart from the empty string, keep padding, commas, quotes
-and line breaks, NaN and microsecond timestamps.
+and line breaks, NaN and microsecond timestamps.  NULL is written as ``\\N``; a
+text that starts with a backslash gets a second one in front, so no text reads
+back as NULL.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -26,6 +29,14 @@ LOSSLESS_CSV_READ = {
 }
 
 
+def _text_columns(df: DataFrame, change) -> DataFrame:
+    """Change the text columns that start with a backslash."""
+    return df.select(*[
+        F.when(F.col(f"`{f.name}`").startswith("\\"), change(F.col(f"`{f.name}`")))
+        .otherwise(F.col(f"`{f.name}`")).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`") for f in df.schema])
+
+
 def landing_append(df: DataFrame, path: str, fmt: str = "parquet",
                    options: dict[str, str] | None = None) -> None:
     """Append rows to the landing folder."""
@@ -34,7 +45,8 @@ def landing_append(df: DataFrame, path: str, fmt: str = "parquet",
 
 def csv_append(df: DataFrame, path: str, options: dict[str, str] | None = None) -> None:
     """Append header CSV part files."""
-    landing_append(df, path, "csv", {**LOSSLESS_CSV_WRITE, **(options or {})})
+    marked = _text_columns(df, lambda c: F.concat(F.lit("\\"), c))
+    landing_append(marked, path, "csv", {**LOSSLESS_CSV_WRITE, **(options or {})})
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType,
@@ -45,7 +57,8 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType,
     """
     reader = spark.read.schema(schema).options(**{**LOSSLESS_CSV_READ, **(options or {})})
     try:
-        return reader.option("pathGlobFilter", "part-*.csv").csv(path)
+        return _text_columns(reader.option("pathGlobFilter", "part-*.csv").csv(path),
+                             lambda c: F.substring(c, 2, 2**31 - 1))
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err):
             return spark.createDataFrame([], schema)
