@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canopy.functions.geo import is_number
+from canopy.functions.geo import is_number, located
 from canopy.functions.names import is_yes_loose
 from canopy.plans.landed import CITY_BOX, coordinate_status
 
@@ -27,27 +27,32 @@ KM_PER_DEG_LON_EQUATOR = 111.320
 
 def location_clusters(current: DataFrame, k: int = 12, seed: int = 42,
                       box: dict[str, float] | None = None) -> DataFrame:
-    """K-means over the points of current trees that lie inside the city box.
-
-    Coordinates are projected to kilometres (longitude scaled by the cosine
-    of the latitude) so clusters are compact on the ground.  Returns one row
-    per clustered tree: idbase, arrondissement, lon, lat, cluster, and the
-    cluster centre as centre_lon, centre_lat.
+    """K-means clusters of all located current trees.
+
+    The centres are fitted to the points inside the city box, so that stray
+    coordinates don't pull them away; every located tree then belongs to its
+    nearest centre.  Coordinates are projected to kilometres (longitude scaled
+    by the cosine of the latitude) so clusters are compact on the ground.
+    Returns one row per located tree: idbase, arrondissement, lon, lat,
+    cluster, and the cluster centre as centre_lon, centre_lat.
     """
     b = {**CITY_BOX, **(box or {})}
     lat0 = (b["lat_min"] + b["lat_max"]) / 2.0
     status = coordinate_status(b["lon_min"], b["lon_max"], b["lat_min"], b["lat_max"])
-    pts = current.where(status == "ok").select("idbase", "arrondissement", "lon", "lat")
     kx = KM_PER_DEG_LON_EQUATOR * math.cos(math.radians(lat0))
-    pts = pts.withColumn("x", F.col("lon") * kx).withColumn("y", F.col("lat") * KM_PER_DEG_LAT)
+    pts = (current.where(located(F.col("lon"), F.col("lat")))
+           .select("idbase", "arrondissement", "lon", "lat", (status == "ok").alias("inside"),
+                   (F.col("lon") * kx).alias("x"), (F.col("lat") * KM_PER_DEG_LAT).alias("y")))
     feats = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(pts)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(feats)
-    out = model.transform(feats)
-    centres = out.groupBy("cluster").agg(F.avg("lon").alias("centre_lon"),
-                                         F.avg("lat").alias("centre_lat"))
-    return out.join(centres, "cluster").select("idbase", "arrondissement", "lon", "lat",
-                                               F.col("cluster").cast("int"),
-                                               "centre_lon", "centre_lat")
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(
+        feats.where("inside"))
+    centres = F.array(*[F.struct(F.lit(float(x) / kx).alias("lon"),
+                                 F.lit(float(y) / KM_PER_DEG_LAT).alias("lat"))
+                        for x, y in model.clusterCenters()])
+    centre = centres[F.col("cluster")]
+    return model.transform(feats).select(
+        "idbase", "arrondissement", "lon", "lat", F.col("cluster").cast("int"),
+        centre["lon"].alias("centre_lon"), centre["lat"].alias("centre_lat"))
 
 
 def _category(col: str):

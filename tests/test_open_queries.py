@@ -67,15 +67,18 @@ def test_location_clusters(spark, data_dir):
     rows = out.collect()
     assert len({r.idbase for r in rows}) == len(rows)
     assert len({r.cluster for r in rows}) == 12
+    current = R.current_inventory(spark, str(data_dir / "sf0.01"))
+    assert len(rows) == current.where("lon = lon AND lat = lat AND NOT isnan(lon) AND NOT isnan(lat)").count()
     b = CITY_BOX
-    assert all(b["lon_min"] <= r.lon <= b["lon_max"] and b["lat_min"] <= r.lat <= b["lat_max"]
-               for r in rows)
+    inside = [r for r in rows if b["lon_min"] <= r.lon <= b["lon_max"] and b["lat_min"] <= r.lat <= b["lat_max"]]
+    assert 0 < len(inside) < len(rows)  # trees outside the box are in a cluster too
     # Clusters are compact: a tree is nearer its own centre than the average
     # tree is to the other centres.
     centres = {r.cluster: (r.centre_lon, r.centre_lat) for r in rows}
     kx = math.cos(math.radians(47.3))
     def d(a, c):
         return math.hypot((a[0] - c[0]) * kx, a[1] - c[1])
+    rows = inside
     own = sum(d((r.lon, r.lat), centres[r.cluster]) for r in rows) / len(rows)
     other = sum(d((r.lon, r.lat), c) for r in rows for k, c in centres.items()
                 if k != r.cluster) / (len(rows) * (len(centres) - 1))
