@@ -563,3 +563,25 @@ def streaming_inventory_upsert(spark: SparkSession, folder: str) -> DataFrame:
     out, ck = work_folder(spark, "tree_table"), work_folder(spark, "ck")
     _twice(lambda: Z.streaming_inventory_upsert(_topic_stream(spark, folder), out, ck))
     return Z.read_inventory_table(spark, out)
+
+
+# Tracing and upkeep ------------------------------------------------------
+
+def record_trace(spark: SparkSession, folder: str) -> DataFrame:
+    from canopy.plans import trace
+    return trace.record_trace(read_table(spark, folder, "tree_pages"),
+                              read_table(spark, folder, "tree_messages"), _landed(spark, folder))
+
+
+def failed_request_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    from canopy.plans import trace
+    return trace.failed_request_recovery(read_table(spark, folder, "source_polls"))
+
+
+def landing_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    from canopy.plans import trace
+    from canopy.schemas import LANDED_COLUMNS
+    from canopy.session import work_folder
+    path = work_folder(spark, "landing_compact")
+    trace.compact_landing(_landed(spark, folder), path)
+    return spark.read.parquet(path).select(*LANDED_COLUMNS, "landing_day", "copies")

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["landed_trees", "tree_messages", "tree_pages", "district_count_history",
+TABLES = ["landed_trees", "tree_messages", "source_polls", "tree_pages", "district_count_history",
           "species_count_history", "height_stats_history", "remarkable_history",
           "location_history"]
 

@@ -12,6 +12,7 @@ from canopy.plans import pages as P
 from canopy.plans import reports as Q
 from canopy.plans import series as S
 from canopy.plans import topic as T
+from canopy.plans import trace
 
 from compare import compare, duck
 
@@ -91,6 +92,9 @@ ORACLES = {
     "unpublished_records": P.UNPUBLISHED_RECORDS_SQL,
     "end_to_end_run": P.END_TO_END_RUN_SQL,
     "output_contract": J.OUTPUT_CONTRACT_SQL,
+    "record_trace": trace.RECORD_TRACE_SQL,
+    "failed_request_recovery": trace.FAILED_REQUEST_RECOVERY_SQL,
+    "landing_compaction": trace.LANDING_COMPACTION_SQL,
 }
 
 
