@@ -578,6 +578,28 @@ def failed_request_recovery(spark: SparkSession, folder: str) -> DataFrame:
     return trace.failed_request_recovery(read_table(spark, folder, "source_polls"))
 
 
+def page_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the polled sources' rows from a stream of their answers, then run again from the checkpoint."""
+    from canopy.session import work_folder
+    from canopy.streaming.cycles import page_stream_ingest as ingest
+    topic, position, ck = (work_folder(spark, name) for name in ("topic", "position", "ck"))
+    answers = (spark.readStream.schema(read_table(spark, folder, "source_polls").schema)
+               .option("pathGlobFilter", "source_polls.parquet").parquet(folder))
+    _twice(lambda: ingest(answers, topic, position, ck))
+    return spark.read.parquet(topic).select("source_id", "cycle", "source_offset", "value")
+
+
+def source_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the changes between full readings and the inventory they lead to; return the changes."""
+    from canopy.plans import cycles
+    from canopy.session import work_folder
+    feed, inventory = work_folder(spark, "changes") + "/t", work_folder(spark, "inventory") + "/t"
+    cycles.source_change_feed(read_table(spark, folder, "source_polls")).write.parquet(feed)
+    changes = spark.read.parquet(feed)
+    cycles.apply_changes(None, changes).write.parquet(inventory)
+    return changes
+
+
 def landing_compaction(spark: SparkSession, folder: str) -> DataFrame:
     from canopy.plans import trace
     from canopy.schemas import LANDED_COLUMNS
