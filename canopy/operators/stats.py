@@ -17,44 +17,30 @@ from pyspark.sql import functions as F
 _CLAMP = 1e12
 
 
-def _join_null_safe(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
-    """Inner join on ``cols`` where NULL matches NULL, keeping one copy of them."""
-    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in cols else F.col(c)
-                             for c in right.columns])
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(renamed[f"_r_{c}"])
-        cond = term if cond is None else cond & term
-    return left.join(renamed, cond).drop(*[f"_r_{c}" for c in cols])
-
-
 def exact_median(df: DataFrame, keys: list[str], value: str, name: str,
                  bucket_width: float = 1e-3) -> DataFrame:
     """Median of ``value`` per keys; for an even count, the mean of the two
     middle values.  ``value`` must hold no NULL or NaN."""
     v = F.col(value)
-    vc = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
     clamped = F.least(F.greatest(v, F.lit(-_CLAMP)), F.lit(_CLAMP))
-    vc = vc.withColumn("_bk", F.floor(clamped / bucket_width))
-    per_bucket = vc.groupBy(*keys, "_bk").agg(F.sum("_c").alias("_bc"))
-    w = Window.partitionBy(*keys).orderBy("_bk")
-    per_bucket = (per_bucket
-                  .withColumn("_cum", F.sum("_bc").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-                  .withColumn("_n", F.sum("_bc").over(Window.partitionBy(*keys))))
-    ranks = {"_r1": F.floor((F.col("_n") + 1) / 2), "_r2": F.floor(F.col("_n") / 2) + 1}
-    targets = None
-    for label, rank in ranks.items():
-        inside = (F.col("_cum") - F.col("_bc") < rank) & (rank <= F.col("_cum"))
-        t = per_bucket.where(inside).select(
-            *keys, "_bk", F.lit(label).alias("_which"),
-            (rank - (F.col("_cum") - F.col("_bc"))).alias("_local"))
-        targets = t if targets is None else targets.unionByName(t)
-    key_cols = [*keys, "_bk"]
-    cand = _join_null_safe(vc, targets.select(*key_cols).distinct(), key_cols)
-    w2 = Window.partitionBy(*key_cols).orderBy(value)
-    cand = cand.withColumn("_cum2", F.sum("_c").over(w2.rowsBetween(Window.unboundedPreceding, 0)))
-    picked = _join_null_safe(cand, targets, key_cols).where(
-        (F.col("_cum2") - F.col("_c") < F.col("_local")) & (F.col("_local") <= F.col("_cum2")))
-    return picked.groupBy(*keys).agg(
-        ((F.max(F.when(F.col("_which") == "_r1", v)) + F.max(F.when(F.col("_which") == "_r2", v)))
-         / 2).alias(name))
+    counts = counts.withColumn("_bk", F.floor(clamped / bucket_width))
+    buckets = counts.groupBy(*keys, "_bk").agg(F.sum("_c").alias("_bc"))
+    w = Window.partitionBy(*keys)
+    below = F.sum("_bc").over(w.orderBy("_bk").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_bc")
+    buckets = buckets.withColumn("_below", below).withColumn("_n", F.sum("_bc").over(w))
+
+    def ranks_within(ranks, before, count):
+        return F.filter(ranks, lambda r: (r > before) & (r <= before + count))
+
+    # The two middle ranks, equal for an odd count, in the buckets that hold them.
+    middle = F.array(F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1)
+    buckets = buckets.select(*keys, "_bk", "_below", ranks_within(
+        middle, F.col("_below"), F.col("_bc")).alias("_ranks")).where(F.size("_ranks") > 0)
+    inside = Window.partitionBy(*keys, "_bk").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    same = [F.col(f"c.{k}").eqNullSafe(F.col(f"b.{k}")) for k in [*keys, "_bk"]]
+    near = counts.alias("c").join(buckets.alias("b"), same).select("c.*", "_below", "_ranks").withColumn(
+        "_before", F.col("_below") + F.sum("_c").over(inside) - F.col("_c"))
+    taken = F.size(ranks_within(F.col("_ranks"), F.col("_before"), F.col("_c")))
+    return near.withColumn("_taken", taken).where(F.col("_taken") > 0).groupBy(*keys).agg(
+        (F.sum(v * F.col("_taken")) / 2).alias(name))

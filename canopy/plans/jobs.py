@@ -4,8 +4,8 @@ Jobs take their inputs as DataFrames and their outputs as paths or sink
 callables, so the same job runs against Kafka and a SQL database in
 production and against folders of files in tests.  The report job reads
 the landing table in two passes (one aggregate over two grouping sets, and
-the located rows) and caches only the aggregates; row counts are observed while writing
-rather than recounted after; every write can be repeated for the same run.
+the located rows) and stores only the aggregates; row counts are observed while
+writing rather than recounted after.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +22,7 @@ from canopy.operators.basic import observe_rows, sort_by_measure, top_k
 from canopy.plans.pages import page_messages
 from canopy.plans.reports import REPORT_NAMES, REPORTS
 from canopy.schemas import HISTORY_TABLES, SPARK_TYPE_OF_SQL
+from canopy.session import checkpoint_root
 
 INT_MAX = 2147483647
 
@@ -72,11 +72,6 @@ def conform(report: DataFrame, table: str) -> DataFrame:
     return report.select(*cols)
 
 
-def output_contract(landed: DataFrame, run_ts: datetime) -> DataFrame:
-    """Violations of the declared types by the five reports over ``landed``."""
-    return contract_violations({n: REPORTS[n](landed, run_ts) for n in REPORT_NAMES})
-
-
 # Landing -----------------------------------------------------------------
 
 LANDING_RUN_COLUMN = "landing_run"
@@ -124,8 +119,8 @@ def summary_sets(landed: DataFrame) -> DataFrame:
     sets: Spark expands each row once per set and aggregates partially before
     the shuffle, so one scan of the landing table serves both.  ``_set`` is 1
     for district rows and 2 for species rows.  Per district: rows, rows
-    flagged OUI, located rows and the longest species and flag texts among
-    them (for the width check).  Per species: all rows, and count, mean, max
+    flagged OUI, located rows and those among them whose species or flag is
+    wider than its column.  Per species: all rows, and count, mean, max
     and min of the measured heights (NULL heights are skipped).
     """
     located = F.col("lat").isNotNull() & F.col("lon").isNotNull()
@@ -135,8 +130,8 @@ def summary_sets(landed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("remarquable") == "OUI", F.lit(1))).alias("remarkable_trees"),
         F.count(F.when(located, F.lit(1))).alias("_located"),
-        F.max(F.when(located, F.char_length("espece"))).alias("_espece_len"),
-        F.max(F.when(located, F.char_length("remarquable"))).alias("_flag_len"),
+        F.count(F.when(located & (F.char_length("espece") > 100), F.lit(1))).alias("_wide_species"),
+        F.count(F.when(located & (F.char_length("remarquable") > 10), F.lit(1))).alias("_wide_flags"),
         F.count(h).alias("measured"), F.avg(h).alias("avg_height"),
         F.max(h).alias("max_height"), F.min(h).alias("min_height"))
 
@@ -145,67 +140,71 @@ def split_summaries(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(districts, species) from the grouping-sets aggregate."""
     districts = sets.where(F.col("_set") == 1).select(
         "arrondissement", F.col("rows").alias("total_trees"), "remarkable_trees", "_located",
-        "_espece_len", "_flag_len")
+        "_wide_species", "_wide_flags")
     species = sets.where(F.col("_set") == 2).select(
         "espece", "rows", "measured", "avg_height", "max_height", "min_height")
     return districts, species
 
 
 def _geo_width_violations(districts: DataFrame) -> DataFrame:
-    """Width violations of the located-rows report, decided from the district
-    summary: does any located row carry a text wider than its column?"""
-    checks = {"arrondissement": (F.char_length("arrondissement") > 50) & (F.col("_located") > 0),
-              "espece": F.col("_espece_len") > 100, "remarquable": F.col("_flag_len") > 10}
-    agg = districts.agg(*[F.count(F.when(c, F.lit(1))).alias(n) for n, c in checks.items()])
-    return agg.unpivot([], list(checks), "column_name", "violations").select(
+    """Width violations of the located-rows report, counted from the district summary."""
+    wide = {"arrondissement": F.when(F.char_length("arrondissement") > 50, F.col("_located")),
+            "espece": F.col("_wide_species"), "remarquable": F.col("_wide_flags")}
+    agg = districts.agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(c) for c, n in wide.items()])
+    return agg.unpivot([], list(wide), "column_name", "violations").select(
         F.lit("trees_geo_data").alias("table_name"), "column_name", "violations").where(
         F.col("violations") > 0)
 
 
+def _reports_and_violations(landed: DataFrame, run_ts: datetime) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The five reports and what breaks their declared tables.
+
+    Four reports and all checks come from one aggregate over two grouping sets
+    (per district and per species), kept as a checkpoint of a row per district
+    and species; the fifth, every located row, is a filtering pass of its own.
+    """
+    checkpoint_root(landed.sparkSession)
+    districts, species = split_summaries(summary_sets(landed).checkpoint())
+    reports = {
+        "trees_by_arrondissement": stamp_run(districts.select("arrondissement", "total_trees"), run_ts),
+        "trees_by_species": stamp_run(
+            top_k(species.select("espece", F.col("rows").alias("count")), "count", "espece"), run_ts),
+        "trees_height_stats": sort_by_measure(stamp_run(
+            species.where(F.col("measured") > 5).select(
+                "espece", "avg_height", "max_height", "min_height", F.col("measured").alias("count")), run_ts)),
+        "trees_remarkable_stats": stamp_run(
+            districts.select("arrondissement", "total_trees", "remarkable_trees"), run_ts),
+    }
+    bad = contract_violations(reports).unionByName(_geo_width_violations(districts))
+    return reports | {"trees_geo_data": REPORTS["trees_geo_data"](landed, run_ts)}, bad
+
+
+def output_contract(landed: DataFrame, run_ts: datetime) -> DataFrame:
+    """Violations of the declared types by the five reports over ``landed``."""
+    return _reports_and_violations(landed, run_ts)[1]
+
+
 def report_job(landed: DataFrame, run_ts: datetime, sink: Sink) -> DataFrame:
     """Compute the five reports with one run time and append each to its table.
 
-    Four reports come from one aggregate over two grouping sets (per district
-    and per species); the fifth, every located row, is one filtering pass
-    written straight to its table.  Only the aggregates are cached, so
-    the job never holds the landing table in executor storage.  Every report
-    is checked against its declared table before anything is written; an
-    empty input writes nothing.  Returns (table_name, rows_written).
+    Every report is checked against its declared table before anything is
+    written; an empty input writes nothing.  Returns (table_name, rows_written).
     """
     spark = landed.sparkSession
     schema = "table_name string, rows_written long"
     if landed.isEmpty():
         return spark.createDataFrame([], schema)
-    sets = summary_sets(landed).persist(StorageLevel.MEMORY_AND_DISK)
-    districts, species = split_summaries(sets)
-    try:
-        reports = {
-            "trees_by_arrondissement": stamp_run(
-                districts.select("arrondissement", "total_trees"), run_ts),
-            "trees_by_species": stamp_run(
-                top_k(species.select("espece", F.col("rows").alias("count")), "count", "espece"),
-                run_ts),
-            "trees_height_stats": sort_by_measure(stamp_run(
-                species.where(F.col("measured") > 5).select(
-                    "espece", "avg_height", "max_height", "min_height",
-                    F.col("measured").alias("count")), run_ts)),
-            "trees_remarkable_stats": stamp_run(
-                districts.select("arrondissement", "total_trees", "remarkable_trees"), run_ts),
-            "trees_geo_data": REPORTS["trees_geo_data"](landed, run_ts),
-        }
-        small = {n: r for n, r in reports.items() if n != "trees_geo_data"}
-        bad = contract_violations(small).unionByName(_geo_width_violations(districts)).collect()
-        if bad:
-            detail = ", ".join(f"{r.table_name}.{r.column_name}: {r.violations}" for r in bad)
-            raise ContractViolation(f"reports break their declared tables: {detail}")
-        written = []
-        for name in REPORT_NAMES:
-            observed, obs = observe_rows(conform(reports[name], name), name)
-            sink(name, observed)
-            written.append((name, int(obs.get["rows"])))
-        return spark.createDataFrame(written, schema)
-    finally:
-        sets.unpersist()
+    reports, violated = _reports_and_violations(landed, run_ts)
+    bad = violated.collect()
+    if bad:
+        detail = ", ".join(f"{r.table_name}.{r.column_name}: {r.violations}" for r in bad)
+        raise ContractViolation(f"reports break their declared tables: {detail}")
+    written = []
+    for name in REPORT_NAMES:
+        observed, obs = observe_rows(conform(reports[name], name), name)
+        sink(name, observed)
+        written.append((name, int(obs.get["rows"])))
+    return spark.createDataFrame(written, schema)
 
 
 # The whole data path -----------------------------------------------------
@@ -263,26 +262,30 @@ def read_back(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame
     return spark.read.format(fmt).load(path)
 
 
+def sql_history_sink(url: str, properties: dict[str, str] | None = None) -> Sink:
+    """Append each report to the SQL table of its name, made with its declared types if absent.
+
+    Each partition commits on its own, so a retried append can add rows twice:
+    the SQL history is at-least-once."""
+    from canopy.sources.history import declared_column_types, jdbc_append
+
+    def write(table: str, df: DataFrame) -> None:
+        jdbc_append(df, url, table, properties, column_types=declared_column_types(table))
+    return write
+
+
 def sql_history_append(report: DataFrame, table: str, url: str,
                        properties: dict[str, str] | None = None) -> int:
-    """Check, conform and append a report to its SQL history table.
+    """Check, conform and append one report to its SQL history table.
 
     Fails before writing when a count overflows INT or a text is wider than
-    its column.  The table is created with its declared types if absent; an
-    embedded Derby database keeps text columns as CLOB, since Spark binds
-    NULL text as CLOB, and the width check above enforces the widths.
-    Returns the rows appended.  Each partition commits on its own, so a
-    retried append can add rows twice: the SQL history is at-least-once.
+    its column.  Returns the rows appended.
     """
-    from canopy.sources.history import declared_column_types, jdbc_append
     bad = violations(report, table).collect()
     if bad:
         raise ContractViolation(f"{table} breaks its declared types: {bad}")
-    types = declared_column_types(table)
-    if url.startswith("jdbc:derby:"):
-        types = ", ".join(p for p in types.split(", ") if "VARCHAR" not in p and "TIMESTAMP" not in p)
     observed, obs = observe_rows(conform(report, table), table)
-    jdbc_append(observed, url, table, properties, column_types=types)
+    sql_history_sink(url, properties)(table, observed)
     return int(obs.get["rows"])
 
 
@@ -316,6 +319,30 @@ SELECT arrondissement, CAST(count(*) AS INTEGER) AS total_trees,
 FROM landed_trees GROUP BY arrondissement
 """
 
+# Every row of the five tables after one run, with NULL in the columns that a table lacks.
+REPORT_SQL_APPEND_SQL = """
+WITH rows AS (
+    SELECT 'trees_by_arrondissement' AS table_name, arrondissement, count(*) AS total_trees
+    FROM landed_trees GROUP BY arrondissement
+    UNION ALL BY NAME
+    (SELECT 'trees_by_species' AS table_name, espece, count(*) AS count
+     FROM landed_trees GROUP BY espece ORDER BY count DESC, espece ASC NULLS LAST LIMIT 50)
+    UNION ALL BY NAME
+    SELECT 'trees_height_stats' AS table_name, espece, count(hauteurenm) AS count, avg(hauteurenm) AS avg_height,
+           max(hauteurenm) AS max_height, min(hauteurenm) AS min_height
+    FROM landed_trees GROUP BY espece HAVING count(hauteurenm) > 5
+    UNION ALL BY NAME
+    SELECT 'trees_remarkable_stats' AS table_name, arrondissement, count(*) AS total_trees,
+           count(*) FILTER (WHERE remarquable = 'OUI') AS remarkable_trees
+    FROM landed_trees GROUP BY arrondissement
+    UNION ALL BY NAME
+    SELECT 'trees_geo_data' AS table_name, lat, lon, arrondissement, espece, hauteurenm AS hauteur, remarquable
+    FROM landed_trees WHERE lat IS NOT NULL AND lon IS NOT NULL)
+SELECT table_name, arrondissement, espece, total_trees, remarkable_trees, count, avg_height, max_height,
+       min_height, lat, lon, hauteur, remarquable, TIMESTAMPTZ '2024-09-02 00:00:00+00' AS "timestamp"
+FROM rows
+"""
+
 LANDING_CSV_EXPORT_SQL = """
 SELECT * FROM landed_trees
 """

@@ -236,11 +236,11 @@ def approx_heavy_species(landed: DataFrame, share: float = 0.01) -> DataFrame:
     """Species holding at least ``share`` of all landed rows, with their rows.
 
     Species are few, so the grouped counts after partial aggregation are
-    exact and cheap; the table total comes from the same small frame.
+    exact and cheap; the table's total is a count that reads no column.
     """
     per = landed.groupBy("espece").agg(F.count(F.lit(1)).alias("est_rows"))
-    per = per.withColumn("_total", F.sum("est_rows").over(Window.partitionBy()))
-    return (per.where(F.col("espece").isNotNull() & (F.col("est_rows") >= F.col("_total") * share))
+    total = landed.agg(F.count(F.lit(1))).scalar()
+    return (per.where(F.col("espece").isNotNull() & (F.col("est_rows") >= total * share))
             .select("espece", "est_rows"))
 
 
@@ -296,8 +296,11 @@ def height_imputation(landed: DataFrame, fit: DataFrame | None = None) -> DataFr
 def misplaced_trees(landed: DataFrame, max_km: float = 5.0) -> DataFrame:
     """Located rows farther than ``max_km`` from their district's median point."""
     pts = landed.where(F.col("arrondissement").isNotNull() & located(F.col("lon"), F.col("lat")))
-    centre = exact_median(pts, ["arrondissement"], "lon", "c_lon").join(
-        exact_median(pts, ["arrondissement"], "lat", "c_lat"), "arrondissement")
+    axes = pts.select("arrondissement", F.inline(F.array(
+        *[F.struct(F.lit(a).alias("axis"), F.col(a).alias("degrees")) for a in ("lon", "lat")])))
+    medians = exact_median(axes, ["arrondissement", "axis"], "degrees", "middle")
+    centre = medians.groupBy("arrondissement").agg(
+        *[F.max(F.when(F.col("axis") == a, F.col("middle"))).alias(f"c_{a}") for a in ("lon", "lat")])
     out = pts.join(centre, "arrondissement")
     dist = haversine(F.col("lon"), F.col("lat"), F.col("c_lon"), F.col("c_lat"), EARTH_RADIUS_KM)
     return (out.withColumn("distance_km", dist).where(F.col("distance_km") > max_km)
@@ -318,8 +321,8 @@ def daily_cumulative(landed: DataFrame, key: str, measures: dict) -> DataFrame:
         *[F.sum(c).alias(n) for n, c in measures.items()])
     days = daily.select("day").distinct()
     # daily has one row per (day, key): as small as the output itself.
-    spans = daily.withColumn("last_day", F.max("day").over(Window.partitionBy())).groupBy(
-        key).agg(F.min("day").alias("first_day"), F.max("last_day").alias("last_day"))
+    spans = daily.groupBy(key).agg(F.min("day").alias("first_day")).withColumn(
+        "last_day", landed.agg(F.max(day)).scalar())
     grid = spans.select(key, F.explode(
         F.sequence("first_day", "last_day", F.expr("INTERVAL 1 DAY"))).alias("day"))
     grid = grid.join(days, "day", "left_semi")

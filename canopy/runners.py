@@ -445,6 +445,25 @@ def history_jdbc_append(spark: SparkSession, folder: str) -> DataFrame:
     return jdbc_scan(spark, url, table)
 
 
+def report_sql_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Append all five reports to SQL tables in an in-process database and read every table back."""
+    import uuid
+    from pyspark.sql import functions as F
+    from canopy.plans import jobs as J
+    from canopy.schemas import HISTORY_TABLES, SPARK_TYPE_OF_SQL
+    from canopy.sources.history import jdbc_scan
+    url = f"jdbc:derby:memory:canopy_{uuid.uuid4().hex[:12]};create=true"
+    written = J.report_job(_landed(spark, folder), RUN_TS, J.sql_history_sink(url))
+    types = {name: SPARK_TYPE_OF_SQL[sql] for columns in HISTORY_TABLES.values() for name, sql, _ in columns}
+    columns = ["arrondissement", "espece", "total_trees", "remarkable_trees", "count", "avg_height", "max_height",
+               "min_height", "lat", "lon", "hauteur", "remarquable", "timestamp"]
+    out = spark.createDataFrame([], "table_name string, " + ", ".join(f"`{c}` {types[c]}" for c in columns))
+    for row in written.collect():
+        table = jdbc_scan(spark, url, row.table_name).withColumn("table_name", F.lit(row.table_name))
+        out = out.unionByName(table, allowMissingColumns=True)
+    return out
+
+
 def landing_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     from canopy.schemas import LANDED_SCHEMA
     from canopy.session import work_folder

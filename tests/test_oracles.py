@@ -71,6 +71,7 @@ ORACLES = {
     "report_job": J.REPORT_JOB_SQL,
     "history_partition_write": J.HISTORY_PARTITION_WRITE_SQL,
     "history_jdbc_append": J.HISTORY_JDBC_APPEND_SQL,
+    "report_sql_append": J.REPORT_SQL_APPEND_SQL,
     "landing_csv_export": J.LANDING_CSV_EXPORT_SQL,
     "parse_messages": T.PARSE_MESSAGES_SQL,
     "landing_job": T.LANDING_JOB_SQL,

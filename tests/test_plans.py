@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from canopy.plans import inventory as I
+from canopy.plans import jobs as J
 from canopy.plans import landed as L
 from canopy.plans import reports as Q
 
@@ -43,6 +44,13 @@ def test_scans_read_only_the_columns_used(spark, data_dir):
     assert "PushedFilters: [IsNotNull(hauteurenm)]" in plan
 
 
+def test_repeated_questions_share_their_scans(spark, data_dir):
+    landed = _landed(spark, data_dir)
+    assert _plan(L.misplaced_trees(landed)).count("Scan parquet") <= 3
+    # The summary behind the checks is stored before they run.
+    assert "Scan parquet" not in _plan(J.output_contract(landed, RUN))
+
+
 def test_name_folding_runs_after_the_first_aggregate(spark, data_dir):
     plan = _plan(L.species_name_canonical(_landed(spark, data_dir)))
     udf_at = plan.index("ArrowEvalPython")
@@ -57,7 +65,7 @@ _ACTIVE = {"landing_job", "report_job", "page_ingest", "end_to_end_run", "histor
            "incremental_landing", "streaming_quarantine", "streaming_district_counts",
            "streaming_top_species", "streaming_arrivals_hourly", "streaming_dedup_messages",
            "streaming_inventory_upsert", "neighbor_components", "location_clusters",
-           "remarkable_classifier"}
+           "remarkable_classifier", "report_sql_append", "page_stream_ingest", "source_change_feed"}
 _FOLDING = {"species_name_canonical", "district_name_canonical", "genus_species_conflicts",
             "remarkable_stats_normalized"}
 
