@@ -8,11 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def equals_flag(col: Column, value: str = "OUI") -> Column:
-    """1 when the value is exactly ``value`` (case-sensitive), else 0; NULL gives 0."""
-    return F.when(col == value, 1).otherwise(0)
-
-
 def stamp_run(df: DataFrame, run_ts: datetime | None = None, name: str = "timestamp") -> DataFrame:
     """Append the run time as the last column; one value for the whole run."""
     ts = F.lit(run_ts).cast("timestamp") if run_ts is not None else F.current_timestamp()

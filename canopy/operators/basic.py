@@ -96,8 +96,3 @@ def observe_rows(df: DataFrame, name: str = "rows") -> tuple[DataFrame, Observat
     """Attach a row counter that fills in when the frame is next evaluated."""
     obs = Observation(name)
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
-
-
-def is_empty(df: DataFrame) -> bool:
-    """True when the frame has no rows; reads at most one row."""
-    return df.isEmpty()

@@ -258,10 +258,6 @@ def species_history_backfill(landed: DataFrame, path: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_day").parquet(path))
 
 
-def read_back(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return spark.read.format(fmt).load(path)
-
-
 def sql_history_sink(url: str, properties: dict[str, str] | None = None) -> Sink:
     """Append each report to the SQL table of its name, made with its declared types if absent.
 

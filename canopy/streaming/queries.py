@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,8 +27,9 @@ def _batch_folder(path: str, batch_id: int) -> str:
 def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of the highest batch id per key: the last emitted value of an
     update-mode aggregate written batch by batch."""
-    w = Window.partitionBy(*keys).orderBy(F.col(BATCH_COLUMN).desc())
-    return df.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", BATCH_COLUMN)
+    rest = [c for c in df.columns if c not in (*keys, BATCH_COLUMN)]
+    last = df.groupBy(*keys).agg(F.max_by(F.struct(*rest), BATCH_COLUMN).alias("last"))
+    return last.select(*keys, "last.*").select(*[c for c in df.columns if c != BATCH_COLUMN])
 
 
 # Landing -----------------------------------------------------------------
