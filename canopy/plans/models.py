@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from canopy.functions.geo import is_number, located
 from canopy.functions.names import is_yes_loose
 from canopy.plans.landed import CITY_BOX, coordinate_status
+from canopy.session import work_folder
 
 KM_PER_DEG_LAT = 110.574
 KM_PER_DEG_LON_EQUATOR = 111.320
@@ -86,9 +87,19 @@ def _model_stages():
     ]
 
 
-def fit_remarkable_model(current: DataFrame):
+def _fit(feats: DataFrame) -> PipelineModel:
+    """The fitted model, as read back from the work folder.
+
+    A model fresh from training keeps a summary that holds the Spark session;
+    once the session has observed metrics, Spark can't send that to its tasks."""
+    path = work_folder(feats.sparkSession, "remarkable-model") + "/model"
+    Pipeline(stages=_model_stages()).fit(feats).write().save(path)
+    return PipelineModel.load(path)
+
+
+def fit_remarkable_model(current: DataFrame) -> PipelineModel:
     """Fit the flag model on current trees; returns the fitted model."""
-    return Pipeline(stages=_model_stages()).fit(_features(current))
+    return _fit(_features(current))
 
 
 def remarkable_classifier(current: DataFrame) -> DataFrame:
@@ -96,7 +107,7 @@ def remarkable_classifier(current: DataFrame) -> DataFrame:
     ones, from species, district and size.  Returns idbase, espece,
     arrondissement and score, the modelled probability of the flag."""
     feats = _features(current)
-    model = Pipeline(stages=_model_stages()).fit(feats)
+    model = _fit(feats)
     scored = model.transform(feats.where(F.col("label") == 0.0))
     return scored.select("idbase", "espece", "arrondissement",
                          vector_to_array("probability")[1].alias("score"))
@@ -107,5 +118,5 @@ def held_out_auc(current: DataFrame, seed: int = 7, test_share: float = 0.3) ->
     feats = _features(current)
     split = F.pmod(F.xxhash64("idbase", F.lit(seed)), F.lit(1000)) < int(test_share * 1000)
     train, test = feats.where(~split), feats.where(split)
-    model = Pipeline(stages=_model_stages()).fit(train)
+    model = _fit(train)
     return BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))

@@ -83,3 +83,11 @@ def test_location_clusters(spark, data_dir):
     other = sum(d((r.lon, r.lat), c) for r in rows for k, c in centres.items()
                 if k != r.cluster) / (len(rows) * (len(centres) - 1))
     assert own < other / 3
+
+
+def test_classifier_scores_after_metrics_were_observed(spark, data_dir):
+    from canopy.operators.basic import observe_rows
+    rows, seen = observe_rows(spark.range(3))
+    rows.collect()
+    assert seen.get["rows"] == 3
+    assert R.remarkable_classifier(spark, str(data_dir / "sf0.001")).where("score between 0 and 1").count() > 0
