@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _SPACES = re.compile(r"\s+")
+# The same white space in Spark's patterns, which match only ASCII by default.
+_OUTER_SPACES = r"(?U)^\s+|\s+$"
 
 # Ship this module's functions to Python workers by value, so executors need
 # no installed copy of the package.
@@ -75,11 +77,11 @@ def street_of(address: Column) -> Column:
     """The street of an address: text before the first comma or line break,
     without a leading house number, trimmed, upper case; empty gives NULL."""
     head = F.regexp_extract(address, r"^[^,\r\n]*", 0)
-    head = F.regexp_replace(head, r"^[0-9]+\s+", "")
-    head = F.upper(F.regexp_replace(head, r"^\s+|\s+$", ""))
+    head = F.regexp_replace(head, r"(?U)^[0-9]+\s+", "")
+    head = F.upper(F.regexp_replace(head, _OUTER_SPACES, ""))
     return F.when(head == "", F.lit(None)).otherwise(head)
 
 
 def is_yes_loose(flag: Column) -> Column:
     """True when the flag, trimmed and ignoring case, is oui."""
-    return F.coalesce(F.lower(F.regexp_replace(flag, r"^\s+|\s+$", "")) == "oui", F.lit(False))
+    return F.coalesce(F.lower(F.regexp_replace(flag, _OUTER_SPACES, "")) == "oui", F.lit(False))

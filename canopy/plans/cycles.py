@@ -22,16 +22,19 @@ def _asked() -> Column:
     return F.struct("requested_at", "poll_id")
 
 
+def usable_answers(polls: DataFrame) -> DataFrame:
+    """Requests with a usable answer, with ``elements``, the rows it holds."""
+    return polls.where(F.col("http_status") == 200).select(
+        "source_id", "poll_id", "requested_at", "row_offset", "body",
+        F.size(page_results(F.col("body"))).alias("elements")).where(F.col("elements") >= 0)
+
+
 def good_answers(polls: DataFrame) -> DataFrame:
-    """Requests with a usable answer, with ``elements``, the rows it holds, and
-    ``cycle``, which is 1 plus the source's earlier ends.
+    """Usable answers with ``cycle``, which is 1 plus the source's earlier ends.
 
     Ends are listed by source and day, so that no task holds all requests of a
     source and each list is as short as a day's readings."""
-    answers = polls.where(F.col("http_status") == 200).select(
-        "source_id", "poll_id", "requested_at", "row_offset", "body",
-        F.size(page_results(F.col("body"))).alias("elements"),
-        utc_date("requested_at").alias("day")).where(F.col("elements") >= 0)
+    answers = usable_answers(polls).withColumn("day", utc_date("requested_at"))
     days = answers.groupBy("source_id", "day").agg(
         F.collect_list(F.when(F.col("elements") == 0, _asked())).alias("ends"))
     before = Window.partitionBy("source_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)

@@ -262,11 +262,15 @@ def replay_overcount(landed: DataFrame) -> DataFrame:
 
 def landing_run_sessions(landed: DataFrame, gap_minutes: float = 30.0) -> DataFrame:
     """Landing runs rebuilt from landing times: a gap over ``gap_minutes``
-    between consecutive distinct times starts a new run."""
-    rows = with_session_start(landed.select("landed_at", "idbase"), "landed_at", gap_minutes * 60.0)
-    return rows.where(F.col("landed_at").isNotNull()).groupBy("session_start").agg(
+    between consecutive distinct times starts a new run.
+
+    A run may stamp all its rows with one time, so copies are counted per time
+    and tree before the rows meet their run."""
+    copies = (landed.where(F.col("landed_at").isNotNull()).groupBy("landed_at", "idbase")
+              .agg(F.count(F.lit(1)).alias("copies")))
+    return with_session_start(copies, "landed_at", gap_minutes * 60.0).groupBy("session_start").agg(
         F.min("landed_at").alias("run_start"), F.max("landed_at").alias("run_end"),
-        F.count(F.lit(1)).alias("rows"), F.countDistinct("idbase").alias("trees")
+        F.sum("copies").alias("rows"), F.countDistinct("idbase").alias("trees")
     ).select("run_start", "run_end", "rows", "trees")
 
 

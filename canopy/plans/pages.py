@@ -99,22 +99,6 @@ def unpublished_records(pages: DataFrame, messages: DataFrame) -> DataFrame:
     return per.join(sent, "idbase", "left_anti")
 
 
-def first_copy_per_position(pages: DataFrame) -> DataFrame:
-    """For each source row, the element of the earliest successful page
-    (by fetch time, then page id) covering it: source_offset, value."""
-    recs = page_records(pages)
-    first = recs.groupBy("source_offset").agg(
-        F.min_by("element", F.struct("fetched_at", "page_id")).alias("value"))
-    return first
-
-
-def new_positions(pages: DataFrame, published: DataFrame) -> DataFrame:
-    """Rows of a batch of requests not yet published: the earliest copy of
-    each source row, minus the rows ``published`` already holds."""
-    return first_copy_per_position(pages).join(
-        published.select("source_offset"), "source_offset", "left_anti")
-
-
 # Answer SQL (DuckDB) -----------------------------------------------------
 
 # Pages whose body is one JSON object with a results array, and its length.

@@ -474,41 +474,16 @@ def landing_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def inventory_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the landing table into a stored inventory: all days before the
-    last landing day, then the last day, then the last day again."""
+    """Merge every landing day into a stored inventory, then the last day again."""
     from pyspark.sql import functions as F
     from canopy.functions.flags import utc_date
     from canopy.plans import inventory as I
     from canopy.session import work_folder
-    landed = _landed(spark, folder)
-    day = utc_date("landed_at")
-    last_day = landed.agg(F.max(day)).first()[0]
-    stored = None
-    for batch in (landed.where(day < F.lit(last_day)), landed.where(day == F.lit(last_day)),
-                  landed.where(day == F.lit(last_day))):
-        target = (work_folder(spark, "inventory") + "/t", work_folder(spark, "versions") + "/t")
-        I.upsert_inventory(spark, stored, batch, target)
-        stored = target
-    return I.read_inventory(spark, stored)
-
-
-def incremental_page_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Replay the request log month by month, publishing only source rows
-    not yet published; the published rows are the saved position."""
-    from pyspark.sql import functions as F
-    from canopy.plans import pages as P
-    from canopy.session import work_folder
-    pages = _pages(spark, folder)
-    month = F.date_trunc("month", "fetched_at")
-    months = [r[0] for r in pages.select(month.alias("m")).distinct().orderBy("m").collect()]
-    path = work_folder(spark, "published")
-    published = spark.createDataFrame([], "source_offset long, value string")
-    published.write.mode("overwrite").parquet(path)
-    for m in months:
-        batch = pages.where(month == F.lit(m))
-        fresh = P.new_positions(batch, spark.read.parquet(path))
-        fresh.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    landed, path = _landed(spark, folder), work_folder(spark, "inventory")
+    last_day = landed.agg(F.max(utc_date("landed_at"))).first()[0]
+    I.merge_inventory(landed, path)
+    I.merge_inventory(landed.where(utc_date("landed_at") == F.lit(last_day)), path)
+    return I.read_inventory(spark, path)
 
 
 # Streams -----------------------------------------------------------------
@@ -573,7 +548,7 @@ def streaming_dedup_messages(spark: SparkSession, folder: str) -> DataFrame:
     from canopy.streaming import queries as Z
     out, ck = work_folder(spark, "dedup"), work_folder(spark, "ck")
     _twice(lambda: Z.streaming_dedup_messages(_topic_stream(spark, folder), out, ck))
-    return Z.read_dedup_messages(spark, out)
+    return Z.read_dedup_messages(spark, out, _messages(spark, folder))
 
 
 def streaming_inventory_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -597,15 +572,31 @@ def failed_request_recovery(spark: SparkSession, folder: str) -> DataFrame:
     return trace.failed_request_recovery(read_table(spark, folder, "source_polls"))
 
 
-def page_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the polled sources' rows from a stream of their answers, then run again from the checkpoint."""
+def _publish_answers(spark: SparkSession, folder: str, table: str, restarts: bool, **names: str) -> DataFrame:
+    """Publish the rows in a stored request log, read as a stream, then run again from
+    the checkpoint, which must add nothing.  ``names`` maps a log's own column names."""
+    from pyspark.sql import functions as F
     from canopy.session import work_folder
     from canopy.streaming.cycles import page_stream_ingest as ingest
     topic, position, ck = (work_folder(spark, name) for name in ("topic", "position", "ck"))
-    answers = (spark.readStream.schema(read_table(spark, folder, "source_polls").schema)
-               .option("pathGlobFilter", "source_polls.parquet").parquet(folder))
-    _twice(lambda: ingest(answers, topic, position, ck))
-    return spark.read.parquet(topic).select("source_id", "cycle", "source_offset", "value")
+    answers = (spark.readStream.schema(read_table(spark, folder, table).schema)
+               .option("pathGlobFilter", f"{table}.parquet").parquet(folder).withColumnsRenamed(names))
+    if "source_id" not in answers.columns:
+        answers = answers.withColumn("source_id", F.lit(0).cast("long"))
+    _twice(lambda: ingest(answers, topic, position, ck, restarts))
+    return spark.read.parquet(topic)
+
+
+def incremental_page_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish each row of the paged source once, from a saved position up to the end of the data."""
+    return _publish_answers(spark, folder, "tree_pages", restarts=False, page_id="poll_id",
+                            page_offset="row_offset", fetched_at="requested_at").select("source_offset", "value")
+
+
+def page_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish each row of the polled sources once per reading; a new reading follows the end of the data."""
+    return _publish_answers(spark, folder, "source_polls", restarts=True).select(
+        "source_id", "cycle", "source_offset", "value")
 
 
 def source_change_feed(spark: SparkSession, folder: str) -> DataFrame:

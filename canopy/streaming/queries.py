@@ -125,18 +125,24 @@ def read_arrivals_hourly(spark: SparkSession, path: str) -> DataFrame:
 
 def streaming_dedup_messages(messages: DataFrame, path: str, checkpoint: str,
                              available_now: bool = True) -> StreamingQuery:
-    """One row per distinct message value: the earliest copy's position and
-    the number of copies, kept in checkpointed state."""
-    firsts = messages.where(F.col("value").isNotNull()).groupBy("value").agg(
+    """One row per distinct message value: its SHA-256, the earliest copy's
+    position and the number of copies.  State that is kept for ever so holds
+    a digest and a position per value, not the values."""
+    firsts = messages.where(F.col("value").isNotNull()).groupBy(
+        F.unhex(F.sha2("value", 256)).alias("digest")).agg(
         F.min(F.struct("timestamp", "partition", "offset")).alias("first"),
         F.count(F.lit(1)).alias("copies"))
-    agg = firsts.select("value", F.col("first.partition").alias("first_partition"),
+    agg = firsts.select("digest", F.col("first.partition").alias("first_partition"),
                         F.col("first.offset").alias("first_offset"), "copies")
     return _update_sink(agg, path, checkpoint, available_now)
 
 
-def read_dedup_messages(spark: SparkSession, path: str) -> DataFrame:
-    return latest_per_key(spark.read.parquet(path), ["value"])
+def read_dedup_messages(spark: SparkSession, path: str, messages: DataFrame) -> DataFrame:
+    """The distinct values with their first positions, read from the topic's ``messages``."""
+    values = messages.select(F.col("partition").alias("first_partition"), F.col("offset").alias("first_offset"),
+                             "value").dropDuplicates(["first_partition", "first_offset"])
+    return latest_per_key(spark.read.parquet(path), ["digest"]).join(
+        values, ["first_partition", "first_offset"]).select("value", "first_partition", "first_offset", "copies")
 
 
 # Upsert ------------------------------------------------------------------
@@ -168,9 +174,3 @@ def read_inventory_table(spark: SparkSession, path: str) -> DataFrame:
     """The upserted table: each tree's row from the latest batch that changed it."""
     return latest_per_key(spark.read.parquet(path), ["idbase"]).select(
         *LANDING_COLUMNS, "timestamp")
-
-
-def compact_inventory_table(spark: SparkSession, path: str, target: str) -> None:
-    """Write the resolved table once, for readers that want one row per tree
-    without resolving batches."""
-    read_inventory_table(spark, path).write.mode("errorifexists").parquet(target)

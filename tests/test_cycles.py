@@ -68,6 +68,22 @@ def test_rows_come_once_however_batched(spark, scratch, cuts):
     assert sorted(tuple(r)[:4] for r in last.collect()) == [(1, 3, 0, 1), (2, 4, 0, 0)]
 
 
+def test_source_read_once_keeps_its_position(spark, scratch):
+    """Errors, an end of the data and repeats publish nothing; later growth is published from the saved row."""
+    runs = [[(1, 0, ["a", "b"]), (1, 2, 503)], [(1, 2, 429)], [(1, 2, ["c"]), (1, 3, [])],
+            [(1, 0, ["x"]), (1, 3, ["d"]), (1, 4, [])]]
+    nexts = []
+    for n, answers in enumerate(runs):
+        polls(spark, *answers).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        page_stream_ingest(spark.readStream.schema(SCHEMA).parquet(f"{scratch}/in"), f"{scratch}/topic",
+                           f"{scratch}/position", f"{scratch}/ck", restarts=False)
+        nexts.append(spark.read.parquet(f"{scratch}/position/batch_id={n}").agg({"last": "max"}).first()[0])
+    assert nexts == [2, 2, 3, 4]
+    sent = spark.read.parquet(f"{scratch}/topic").collect()
+    assert sorted((r.source_offset, json.loads(r.value)["idbase"]) for r in sent) == [
+        (0, "a"), (1, "b"), (2, "c"), (3, "d")]
+
+
 def test_changes_between_complete_readings(spark):
     changes = cycles.source_change_feed(polls(spark, *ANSWERS))
     got = {(r.source_id, r.cycle, r.idbase): r.change for r in changes.collect()}
