@@ -31,13 +31,17 @@ def landing_profile(landed: DataFrame) -> DataFrame:
     """Per column: all rows, NULLs, and distinct non-NULL values.
 
     Values are compared as text, which keeps them exact (all NaN are one
-    value) and lets one aggregate serve columns of every type.
+    value) and lets one aggregate serve columns of every type.  An empty table
+    has a row per column too, all 0.
     """
     cols = [c for c in landed.columns]
     as_text = landed.select(*[F.col(c).cast("string").alias(c) for c in cols])
     long = as_text.unpivot([], cols, "column_name", "value")
     per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    return per_value.groupBy("column_name").agg(
+    every = landed.sparkSession.range(1).select(
+        F.explode(F.array(*[F.lit(c) for c in cols])).alias("column_name"),
+        F.lit(None).cast("string").alias("value"), F.lit(0).cast("long").alias("n"))
+    return per_value.unionByName(every).groupBy("column_name").agg(
         F.sum("n").alias("total_rows"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("long")
         .alias("null_count"),

@@ -97,11 +97,6 @@ def _fit(feats: DataFrame) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def fit_remarkable_model(current: DataFrame) -> PipelineModel:
-    """Fit the flag model on current trees; returns the fitted model."""
-    return _fit(_features(current))
-
-
 def remarkable_classifier(current: DataFrame) -> DataFrame:
     """Score current trees not flagged remarkable by their likeness to flagged
     ones, from species, district and size.  Returns idbase, espece,

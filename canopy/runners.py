@@ -364,14 +364,16 @@ def encode_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish page records to a file-backed topic and read them back."""
+    """Publish page records to a file-backed topic and read them back; the pages that
+    gave none are reported in a table of their own in the work folder."""
     from pyspark.sql import functions as F
     from canopy.plans import jobs as J
     from canopy.session import work_folder
     from canopy.sources.topic import topic_publish
     path = work_folder(spark, "topic")
-    J.page_ingest(_pages(spark, folder),
-                  lambda msgs: topic_publish(msgs, "tree_pages", fmt="parquet", path=path))
+    _, failed = J.page_ingest(_pages(spark, folder),
+                              lambda msgs: topic_publish(msgs, "tree_pages", fmt="parquet", path=path))
+    failed.write.parquet(work_folder(spark, "failed_pages") + "/t")
     topic = spark.read.parquet(path)
     def header(name):
         return F.filter("headers", lambda x: x["key"] == F.lit(name))[0]["value"].cast("string")
