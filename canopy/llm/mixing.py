@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from canopy.llm.spans import NO_ID
 from canopy.llm.work import saved, whole_text
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -79,13 +80,14 @@ def mix_plan(docs: DataFrame, weigh: Callable[[list[str | None]], list[float]],
     fraction of a percent of its target; above 4*10^8 blocks in all, blocks
     grow instead.  One row per source goes through the Spark driver.
 
-    Returns one row per input row: doc_id, source, size (words; a missing or
-    empty text has 0), source_size, target (its source's) and pieces, the runs
-    of words taken: shard, place (their order in the shard), first (word) and
-    words.  Equal input and seed give an equal mix.  Other columns are not read.
+    Returns one row per input row: doc_id, text_hash, source, size (words; a
+    missing or empty text has 0), source_size, target (its source's) and pieces,
+    the runs of words taken: shard, place (their order in the shard), first
+    (word) and words.  Equal input and seed give an equal mix.  Other columns
+    are not read.
     """
-    sized = saved(docs.select("doc_id", "source", F.regexp_count(whole_text(), F.lit(_WORD))
-                              .cast("long").alias("size")), "sizes")
+    sized = saved(docs.select("doc_id", F.xxhash64(whole_text()).alias("text_hash"), "source",
+                              F.regexp_count(whole_text(), F.lit(_WORD)).cast("long").alias("size")), "sizes")
     # A key that is never missing, so that plain joins work on it.
     sized = sized.withColumn("key", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
     totals = {r.source: (r.key, r.n, r.rows) for r in sized.groupBy("key", "source").agg(
@@ -108,9 +110,9 @@ def mix_plan(docs: DataFrame, weigh: Callable[[list[str | None]], list[float]],
     # Where each document starts on its source's line: sums inside buckets of
     # bounded size, then over the buckets, so a large source takes many tasks.
     buckets = max(n for _, _, n in totals.values()) // 2_000 + 1 if totals else 1
-    order = F.xxhash64("doc_id", F.lit(seed))
+    order = F.xxhash64(F.coalesce("doc_id", "text_hash"), F.lit(seed))
     dealt = sized.withColumn("order", order).withColumn("bucket", F.pmod("order", F.lit(buckets)))
-    lines = Window.partitionBy("key", "bucket").orderBy("order", "doc_id", "size") \
+    lines = Window.partitionBy("key", "bucket").orderBy("order", "doc_id", "size", "text_hash") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = dealt.groupBy("key", "bucket").agg(F.sum("size").alias("held")).withColumn(
         "before", F.sum("held").over(Window.partitionBy("key").orderBy("bucket")) - F.col("held"))
@@ -132,7 +134,7 @@ def mix_plan(docs: DataFrame, weigh: Callable[[list[str | None]], list[float]],
     pieces = F.transform(drawn, lambda p: F.struct(
         F.size(F.filter("ends", lambda end: end <= p["draw"])).alias("shard"),
         F.xxhash64("key", p["draw"], F.lit(seed)).alias("place"), p["first"], p["words"]))
-    return placed.select("doc_id", "source", "size", "source_size", "target", F.when(
+    return placed.select("doc_id", "text_hash", "source", "size", "source_size", "target", F.when(
         F.col("size") > 0, pieces).otherwise(F.array()).cast(_PIECES).alias("pieces"))
 
 
@@ -142,11 +144,11 @@ def words_taken(pieces: str = "pieces"):
 
 
 def mixed_texts(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The mix itself: shard, place, doc_id, source and the text of each piece.
+    """The mix itself: shard, place, doc_id, source, first (word) and the text of each piece.
 
-    Pieces of one block have one place and follow each other.  Expects doc_id
-    to be unique and present, as the plan is joined on it.  Write the result
-    by shard, each sorted by place, doc_id and first.
+    A shard's pieces stand in one partition, sorted by place, doc_id and first;
+    pieces of one block have one place and so follow each other.  Documents meet
+    their plan by doc_id and text, so missing and repeated ids are mixed like others.
     """
     word = re.compile(_WORD.encode())
 
@@ -157,13 +159,19 @@ def mixed_texts(docs: DataFrame, plan: DataFrame) -> DataFrame:
                 starts = [m.start() for m in word.finditer(text)] + [len(text)]
                 yield pa.RecordBatch.from_pylist(
                     [{"shard": p["shard"], "place": p["place"], "doc_id": row["doc_id"],
-                      "source": row["source"], "first": p["first"],
+                      "source": source["source"], "first": p["first"],
                       "text": text[starts[p["first"]]:starts[p["first"] + p["words"]]].decode()}
-                     for p in row["pieces"]], schema=out)
+                     for source in row["taken"] for p in source["pieces"]], schema=out)
 
     out = pa.schema([("shard", pa.int32()), ("place", pa.int64()), ("doc_id", pa.int64()),
                      ("source", pa.string()), ("first", pa.int64()), ("text", pa.string())])
-    taken = plan.where(F.size("pieces") > 0).select("doc_id", "source", "pieces")
-    texts = docs.select(F.col("doc_id"), whole_text().cast("binary").alias("text"))
-    return texts.join(taken, "doc_id").mapInArrow(
-        cut, "shard int, place long, doc_id long, source string, first long, text string")
+    id_ = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id")
+    # Equal rows are planned one by one, but cut together from one of them.
+    taken = (plan.where(F.size("pieces") > 0).groupBy(id_, "text_hash")
+             .agg(F.collect_list(F.struct("source", "pieces")).alias("taken")))
+    texts = docs.select(id_, F.xxhash64(whole_text()).alias("text_hash"), whole_text().cast("binary").alias("text"))
+    copy = F.row_number().over(Window.partitionBy("id", "text_hash").orderBy("id"))
+    pieces = (texts.join(taken, ["id", "text_hash"]).withColumn("copy", copy).where("copy = 1")
+              .select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "text", "taken")
+              .mapInArrow(cut, "shard int, place long, doc_id long, source string, first long, text string"))
+    return pieces.repartition("shard").sortWithinPartitions("shard", "place", "doc_id", "first")

@@ -1,7 +1,7 @@
 """A training corpus from raw documents, stage by stage.
 
 Each stage takes what the one before kept and returns whole documents; the last
-returns the mix.  ``run`` writes every stage's result to the shared work folder
+returns the text of the mix.  ``run`` writes every stage's result to the shared work folder
 and reads it back, so a lost executor costs one stage at most.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from canopy.llm.decontaminate import benchmark_passages
 from canopy.llm.exact_dedup import DigestIndex, exact_duplicates
-from canopy.llm.mixing import mix_plan, words_taken
+from canopy.llm.mixing import mix_plan, mixed_texts
 from canopy.llm.quality import QualityModel
 from canopy.llm.queries import cycled_weights
 from canopy.llm.simhash import near_duplicates
@@ -56,8 +56,9 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """What the mix takes of each document: its pieces by shard, and their words in all."""
-    return mix_plan(docs, cycled_weights).withColumn("taken", words_taken())
+    """The training text: the pieces that the mix draws, as often as it draws them,
+    by shard and in their order there."""
+    return mixed_texts(docs, mix_plan(docs, cycled_weights))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -25,13 +25,20 @@ def test_stages_take_effect(spark, data_dir):
         if name != "mixing":
             assert after.columns == columns
             docs = after
-    assert kept[0] > kept[1] > kept[2] > kept[3] > kept[4] == kept[5] > 0.5 * kept[0]
-    totals = after.agg(F.sum("taken"), F.sum("size")).first()
-    assert abs(totals[0] - 1.5 * totals[1]) < 0.02 * totals[1]
+    assert kept[0] > kept[1] > kept[2] > kept[3] > kept[4] > 0.5 * kept[0]
+    words = F.sum(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")))
+    given, mixed = docs.agg(words).first()[0], after.agg(words).first()[0]
+    assert abs(mixed - 1.5 * given) < 0.02 * given
+    assert after.join(docs, "doc_id", "left_anti").count() == 0
+    whole = docs.select("doc_id", F.col("text").alias("whole"))
+    assert after.join(whole, "doc_id").where(~F.contains("whole", "text")).count() == 0
 
 
 def test_nulls_and_repeats_pass_through(spark, scratch):
     rows = [(1, None, None), (2, "", "a"), (3, "A short made-up text.", None), (4, "a short made-up text.", "a")]
     spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(scratch + "/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(scratch + "/benchmark.parquet")
-    assert [r.doc_id for r in corpus_pipeline.run(spark, scratch).collect()] == [4]
+    mix = corpus_pipeline.run(spark, scratch).collect()
+    assert {r.doc_id for r in mix} == {4}
+    words = [r.text.strip() for r in mix]
+    assert len(words) == 6 and set(words) == {"a", "short", "made-up", "text."}

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from canopy.llm.chunk_dedup import chunk_ends, repeated_chunks
 from canopy.llm.mixing import fill_targets, mix_plan, mixed_texts, split_quotas, words_taken
@@ -67,6 +68,21 @@ def test_mix(spark):
     assert min(per_shard) > 0.7 * max(per_shard)
 
 
+def test_mixed_texts_are_in_order_whatever_the_ids(spark):
+    rows = [(i, " ".join(f"w{i}.{k}" for k in range(40)), "a") for i in range(30)]
+    rows += [(None, "no id one", "a"), (None, "no id two", None), (3, "another three", "a"), rows[5], rows[5]]
+    docs = frame(spark, rows)
+    plan = mix_plan(docs, weigh, shards=4)
+    mix = mixed_texts(docs, plan)
+    parts = mix.withColumn("part", F.spark_partition_id()).collect()
+    assert len({(r.shard, r.part) for r in parts}) == len({r.shard for r in parts}) == 4
+    for shard in range(4):
+        places = [(r.place, -1 if r.doc_id is None else r.doc_id, r["first"]) for r in parts if r.shard == shard]
+        assert places == sorted(places)
+    assert sum(len(r.text.split()) for r in parts) == plan.agg(F.sum(words_taken())).first()[0]
+    assert any(r.doc_id is None for r in parts)
+
+
 def test_mix_of_nothing(spark):
     assert mix_plan(frame(spark, []), weigh).count() == 0
 
