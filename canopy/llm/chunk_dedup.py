@@ -15,10 +15,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from canopy.llm.spans import texts_by_id, without_spans
+from canopy.llm.spans import PLACES, later_places, placed, texts_by_id, without_spans
 
 #: A fixed random number for each byte value.
 GEAR = np.array([int.from_bytes(hashlib.sha256(bytes([b])).digest()[:4], "little")
@@ -49,8 +48,7 @@ def chunk_ends(text: bytes, reach: int) -> list[int]:
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
-    """One row per chunk; of equal chunks in a batch, all but the first are settled
-    here and get a key of their own, so a very common passage sends few rows to its key."""
+    """The places of all chunks."""
     for batch in batches:
         ids, starts, ends, digests = [], [], [], []
         for id_, text in zip(batch["id"].to_pylist(), batch["text"]):
@@ -62,36 +60,23 @@ def _chunks(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.Record
                 ends.append(end)
                 digests.append(xxhash.xxh3_128_digest(text[last:end]))
                 last = end
-        if not ids:
-            continue
-        high, low = np.frombuffer(b"".join(digests), dtype="<i8").reshape(-1, 2).T.copy()
-        id_, start = np.array(ids, dtype=np.int64), np.array(starts, dtype=np.int64)
-        order = np.lexsort((start, id_, low, high))
-        again = np.zeros(len(order), dtype=bool)
-        a, b = order[:-1], order[1:]
-        first = np.r_[True, (high[a] != high[b]) | (low[a] != low[b])]
-        leader = order[np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))]
-        again[order] = (id_[leader] != id_[order]) | (start[leader] != start[order])
-        yield pa.record_batch({
-            "high": np.where(again, id_, high), "low": np.where(again, ~start, low), "id": id_,
-            "start": start.astype(np.int32), "end": np.array(ends, dtype=np.int32), "again": again})
+        if ids:
+            yield placed(ids, starts, ends, b"".join(digests))
 
 
-def repeated_chunks(docs: DataFrame, reach: int = 24, min_run: int = 64) -> DataFrame:
+def repeated_chunks(docs: DataFrame, reach: int = 12, min_run: int = 64) -> DataFrame:
     """Remove chunks whose content also stands earlier (smaller doc_id, or earlier
-    in the same document), where ``min_run`` bytes or more of them follow each other.
+    in the same document), where ``min_run`` bytes or more of them follow each other
+    or they are the whole text.
 
-    A single short phrase that many writers use is thus left alone, while a
-    passage of a few hundred bytes is found whatever stands around it; up to
-    about 100 bytes at its edges share chunks with their surroundings and stay.
+    A single short phrase that many writers use is thus left alone inside other
+    text, while a short text that stands earlier goes, and a passage of 230 bytes
+    or more is found whatever stands around it; up to about 80 bytes at its edges
+    share chunks with their surroundings and stay.
     Returns one row per input row: doc_id, n_bytes, n_removed, n_spans and kept
     (bytes).  Missing and empty texts have nothing to remove.  Rows with equal
     doc_id and text count as one document; a missing doc_id comes before all
     others.  Other columns are not read.
     """
-    chunks = texts_by_id(docs).mapInArrow(
-        lambda batches: _chunks(batches, reach),
-        "high long, low long, id long, start int, end int, again boolean")
-    earlier = F.rank().over(Window.partitionBy("high", "low").orderBy("id", "start")) > 1
-    spans = chunks.withColumn("earlier", earlier).where(F.col("again") | F.col("earlier"))
-    return without_spans(docs, spans.select("id", "start", "end"), min_run)
+    chunks = texts_by_id(docs).mapInArrow(lambda batches: _chunks(batches, reach), PLACES)
+    return without_spans(docs, later_places(chunks), min_run)

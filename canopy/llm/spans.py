@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from canopy.llm.work import whole_text
@@ -13,6 +14,9 @@ from canopy.llm.work import whole_text
 #: Stands for a missing doc_id in joins: it comes before all others.
 NO_ID = -(1 << 63)
 
+#: What ``placed`` returns: the digest of a span's bytes and its place.
+PLACES = "high long, low long, id long, start int, end int, again boolean"
+
 
 def texts_by_id(docs: DataFrame) -> DataFrame:
     """id (doc_id, a missing one as the smallest number) and text as UTF-8 bytes."""
@@ -31,9 +35,41 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
+def placed(ids: list[int], starts: list[int], ends: list[int], digests: bytes) -> pa.RecordBatch:
+    """One row per span, keyed by its 128-bit digest.  Of equal spans, all but the
+    first are settled here: they are joined where they touch and get keys of their
+    own, so very common bytes send few rows to their key.  Spans of a text that
+    start later must end later."""
+    high, low = np.frombuffer(digests, dtype="<i8").reshape(-1, 2).T.copy()
+    id_, start, end = (np.array(x, dtype=np.int64) for x in (ids, starts, ends))
+    order = np.lexsort((start, id_, low, high))
+    again = np.zeros(len(order), dtype=bool)
+    a, b = order[:-1], order[1:]
+    first = np.r_[True, (high[a] != high[b]) | (low[a] != low[b])]
+    leader = order[np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))]
+    again[order] = (id_[leader] != id_[order]) | (start[leader] != start[order])
+    later = np.flatnonzero(again)
+    later = later[np.lexsort((start[later], id_[later]))]
+    a, b = later[:-1], later[1:]
+    opens = np.r_[True, (id_[a] != id_[b]) | (start[b] > end[a])][:len(later)]
+    closes = np.r_[opens[1:], True][:len(later)]
+    end[later[opens]] = end[later[closes]]
+    kept = np.r_[np.flatnonzero(~again), later[opens]]
+    return pa.record_batch({
+        "high": np.where(again, id_, high)[kept], "low": np.where(again, ~start, low)[kept], "id": id_[kept],
+        "start": start[kept].astype(np.int32), "end": end[kept].astype(np.int32), "again": again[kept]})
+
+
+def later_places(places: DataFrame) -> DataFrame:
+    """Spans (id, start, end) whose bytes also stand earlier: in a smaller id, or before in the same."""
+    earlier = F.rank().over(Window.partitionBy("high", "low").orderBy("id", "start")) > 1
+    return (places.withColumn("earlier", earlier).where(F.col("again") | F.col("earlier"))
+            .select("id", "start", "end"))
+
+
 def without_spans(docs: DataFrame, spans: DataFrame, min_run: int = 1) -> DataFrame:
     """Remove ``spans`` (id, start, end; they may overlap) from the documents' texts,
-    but for runs shorter than ``min_run`` bytes.
+    but for runs shorter than ``min_run`` bytes that aren't the whole text.
 
     Returns one row per input row: doc_id, n_bytes, n_removed, n_spans
     (maximal removed runs) and kept, the remaining bytes joined.
@@ -44,7 +80,7 @@ def without_spans(docs: DataFrame, spans: DataFrame, min_run: int = 1) -> DataFr
             for text, cuts in zip(batch["text"], batch["spans"]):
                 text, cuts = text.as_py(), cuts.as_py()
                 gone = merged([(s["start"], s["end"]) for s in cuts]) if cuts else []
-                gone = [(a, b) for a, b in gone if b - a >= min_run]
+                gone = [(a, b) for a, b in gone if b - a >= min(min_run, len(text))]
                 edges = [0, *(x for span in gone for x in span), len(text)]
                 sizes.append(len(text))
                 removed.append(sum(b - a for a, b in gone))

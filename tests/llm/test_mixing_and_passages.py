@@ -135,12 +135,12 @@ def test_repeated_chunks(spark):
     want, seen = {}, set()
     for i, t, _ in sorted(rows, key=lambda r: r[0]):
         data, spans, last = (t or "").encode(), [], 0
-        for end in chunk_ends(data, 24):
+        for end in chunk_ends(data, 12):
             if data[last:end] in seen:
                 spans.append((last, end))
             seen.add(data[last:end])
             last = end
-        gone = [s for s in merged(spans) if s[1] - s[0] >= 64]
+        gone = [s for s in merged(spans) if s[1] - s[0] >= 64 or s == (0, len(data))]
         kept = b"".join(data[a:b] for a, b in zip([0] + [e for _, e in gone], [s for s, _ in gone] + [len(data)]))
         kept.decode()  # no character is split
         want[i] = (len(data), len(data) - len(kept), len(gone), kept)
@@ -150,6 +150,24 @@ def test_repeated_chunks(spark):
     assert got[61][3] == b"" and got[7000][3] == b""
 
 
+def test_short_copies_go_and_short_phrases_stay(spark):
+    rows = [(1, "Nothing to see.", "s"), (2, "Nothing to see.", "s"), (3, "", "s"), (4, "", "s"),
+            (5, "He said: Nothing to see. Then he went on to other things entirely.", "s")]
+    got = {r.doc_id: (r.n_removed, r.n_spans) for r in repeated_chunks(frame(spark, rows)).collect()}
+    assert got == {1: (0, 0), 2: (15, 1), 3: (0, 0), 4: (0, 0), 5: (0, 0)}
+
+
+def test_passages_of_230_bytes_are_found(spark):
+    rnd = random.Random(8)
+    say = lambda n: "".join(rnd.choice("etaoin shrdlu") for _ in range(n))
+    rows = []
+    for i in range(0, 600, 2):
+        passage = say(230)
+        rows += [(i, say(500) + passage + say(500), "s"), (i + 1, say(300) + passage + say(90), "s")]
+    found = repeated_chunks(frame(spark, rows)).where("n_removed >= 64").count()
+    assert found >= 298
+
+
 def test_an_insertion_moves_few_chunks_and_passages_are_found():
     rnd = random.Random(5)
     say = lambda n: "".join(rnd.choice("etaoin shrdlu") for _ in range(n)).encode()
