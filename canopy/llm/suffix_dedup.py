@@ -15,6 +15,9 @@ windows with one anchor form a segment, about a third of the windows long.
    each suffix shares with the last one put out, and compares only from there.
 4. Suffixes that share an anchor are now neighbours; their windows are compared
    directly, and each but the first in (doc_id, start) is a repeat.
+
+A passage that very many documents hold would bring all of them to one task in
+steps 2 to 4.  The windows at such anchors are spread by their digests instead.
 """
 
 from __future__ import annotations
@@ -25,10 +28,12 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from canopy.llm.spans import merged, texts_by_id, without_spans
+from canopy.llm.spans import PLACES, later_places, merged, placed, texts_by_id, without_spans
+from canopy.llm.work import saved
 
 _ANCHOR = 16
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -63,7 +68,7 @@ def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
 
 def _anchor_keys(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Each document's anchors, once each, with how often they were seen at least.
+    """Each document's anchors, once each, with how often the batch has them.
 
     Of the documents of a batch that share an anchor, one stands under the
     anchor's own key; the others, known to repeat, get keys of their own."""
@@ -84,7 +89,7 @@ def _anchor_keys(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
         own = (id_.view(np.uint64) * _MIX).view(np.int64) ^ key
         yield pa.record_batch({
             "shared": np.where(new, key, own)[kept], "anchor": key[kept], "id": id_[kept],
-            "seen": np.minimum(seen, 2)[kept].astype(np.int32)})
+            "seen": seen[kept].astype(np.int32)})
 
 
 def _common(a: bytes, b: bytes, known: int) -> int:
@@ -241,19 +246,78 @@ def _merged_shares(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
         yield out(spans)
 
 
-def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
-    """Spans (id, start, end) covered by ``length``-byte strings that also start earlier."""
-    texts = texts_by_id(docs)
+def _common_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The places of all windows at a document's ``anchors``; of equal segments in a
+    batch only the first is taken apart, the others are known to repeat."""
+    for batch in batches:
+        first: dict[bytes, tuple[int, int]] = {}
+        settled: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        for id_, text, common in zip(batch["id"].to_pylist(), batch["text"], batch["anchors"]):
+            text = text.as_py()
+            key, _, low, high = anchors(text, length)
+            chosen = np.isin(key, common.values.to_numpy())
+            for b, c in zip(low[chosen].tolist(), high[chosen].tolist()):
+                segment, place = text[b:c + length], (id_, b)
+                held = first.setdefault(segment, place)
+                if held != place:
+                    if place < held:
+                        first[segment], place = place, held
+                    settled[place[0]].append((place[1], place[1] + len(segment)))
+        if settled:
+            ids, starts, ends = (np.array(x, dtype=np.int64) for x in zip(
+                *((i, *span) for i, spans in settled.items() for span in merged(spans))))
+            yield pa.record_batch({
+                "high": ids, "low": ~starts, "id": ids, "start": starts.astype(np.int32),
+                "end": ends.astype(np.int32), "again": np.ones(len(ids), dtype=bool)})
+        ids, starts, digests = [], [], []
+        for segment, (id_, begin) in first.items():
+            count = len(segment) - length + 1
+            ids.extend([id_] * count)
+            starts.extend(range(begin, begin + count))
+            digests.extend(xxhash.xxh3_128_digest(segment[i:i + length]) for i in range(count))
+            if len(ids) > 500_000:
+                yield placed(ids, starts, [x + length for x in starts], b"".join(digests))
+                ids, starts, digests = [], [], []
+        if ids:
+            yield placed(ids, starts, [x + length for x in starts], b"".join(digests))
+
+
+def repeated_anchors(texts: DataFrame, length: int, crowd: int) -> tuple[DataFrame, DataFrame | None]:
+    """Each document's anchors that occur again somewhere (id, anchors): those of up to
+    ``crowd`` segments, and the commoner ones, if any."""
     seen = texts.mapInArrow(lambda batches: _anchor_keys(batches, length),
                             "shared long, anchor long, id long, seen int")
-    often = F.sum("seen").over(Window.partitionBy("shared")) > 1
-    repeated = (seen.withColumn("often", often).where("often").groupBy("id")
-                .agg(F.collect_list("anchor").alias("anchors")))
+    times = F.sum("seen").over(Window.partitionBy("shared"))
+    repeated = saved(seen.withColumn("times", times).where("times > 1").select(
+        "id", "anchor", ((F.col("times") > crowd) & (F.col("shared") == F.col("anchor"))).alias("common")), "anchors")
+
+    def by_id(chosen: DataFrame) -> DataFrame:
+        return chosen.groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
+
+    # At most one in ``crowd`` segments has an anchor of its own here.
+    common = repeated.where("common").select("anchor").distinct()
+    if common.isEmpty():
+        return by_id(repeated), None
+    common = F.broadcast(common)
+    return (by_id(repeated.join(common, "anchor", "left_anti")),
+            by_id(repeated.join(common, "anchor", "left_semi")))
+
+
+def repeated_spans(docs: DataFrame, length: int = 100, crowd: int = 5_000) -> DataFrame:
+    """Spans (id, start, end) covered by ``length``-byte strings that also start earlier.
+
+    Anchors of more than ``crowd`` segments are not merged, see above."""
+    texts = texts_by_id(docs)
+    repeated, common = repeated_anchors(texts, length, crowd)
     shares = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     runs = texts.join(repeated, "id").mapInArrow(
         lambda batches: _sorted_runs(batches, length, shares), _RUN_SQL)
-    return (runs.repartition("share").sortWithinPartitions("share")
-            .mapInArrow(lambda batches: _merged_shares(batches, length), "id long, start int, end int"))
+    spans = (runs.repartition("share").sortWithinPartitions("share")
+             .mapInArrow(lambda batches: _merged_shares(batches, length), "id long, start int, end int"))
+    if common is None:
+        return spans
+    return spans.union(later_places(texts.join(common, "id").mapInArrow(
+        lambda batches: _common_windows(batches, length), PLACES)))
 
 
 def repeated_substrings(docs: DataFrame, length: int = 100) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from canopy.llm.chunk_dedup import chunk_ends, repeated_chunks
 from canopy.llm.mixing import fill_targets, mix_plan, mixed_texts, split_quotas, words_taken
-from canopy.llm.spans import merged
-from canopy.llm.suffix_dedup import front_coded, merge_runs, repeated_substrings
+from canopy.llm.spans import merged, texts_by_id, without_spans
+from canopy.llm.suffix_dedup import anchors, front_coded, merge_runs, repeated_anchors, repeated_spans, repeated_substrings
 
 SCHEMA = "doc_id long, text string, source string, start long, bucket long, spans string"
 
@@ -128,6 +128,22 @@ def test_repeated_substrings(spark):
         got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in
                repeated_substrings(frame(spark, rows).repartition(partitions)).collect()}
         assert got == want
+        for crowd in (1, 8):  # all or some anchors are too common to be merged
+            docs = frame(spark, rows).repartition(partitions)
+            got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in
+                   without_spans(docs, repeated_spans(docs, 100, crowd)).collect()}
+            assert got == want
+
+
+def test_no_task_merges_an_anchor_of_many_documents(spark):
+    rnd = random.Random(3)
+    say = lambda n: "".join(rnd.choice("etaoin shrdlu") for _ in range(n))
+    passage, pair = say(300), say(300)
+    rows = [(i, say(150) + passage + say(150) + (pair if i < 2 else ""), "s") for i in range(60)]
+    few, many = repeated_anchors(texts_by_id(frame(spark, rows).repartition(5)), 100, 20)
+    few, many = ({x for r in part.collect() for x in r.anchors} for part in (few, many))
+    inside = lambda text: set(anchors(text.encode(), 100)[0].tolist())
+    assert inside(passage) <= many and inside(pair) <= few and not few & many
 
 
 def test_repeated_chunks(spark):
