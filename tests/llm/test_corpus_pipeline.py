@@ -42,3 +42,20 @@ def test_nulls_and_repeats_pass_through(spark, scratch):
     assert {r.doc_id for r in mix} == {4}
     words = [r.text.strip() for r in mix]
     assert len(words) == 6 and set(words) == {"a", "short", "made-up", "text."}
+
+
+def test_missing_ids_and_repeated_rows(spark, data_dir):
+    """Documents without doc_id are dropped and kept as they are with one."""
+    folder = str(data_dir / "sf0.01")
+    stages = dict(corpus_pipeline.STAGES)
+    # Made-up texts.
+    long = " ".join(f"word{i}" for i in range(80))
+    rows = [(None, "One text."), (None, "one text."), (None, "Two texts."), (7, "two texts."),
+            (8, "Three."), (8, "Three."), (None, "Four."), (None, "Four."), (None, long), (9, long + " more")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    once = stages["exact_dedup"](spark, docs, folder)
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in once.collect()) == [
+        (0, "four."), (0, "one text."), (0, long), (7, "two texts."), (8, "three."), (9, long + " more")]
+    item = read_table(spark, folder, "benchmark").orderBy(F.length("text").desc()).first().text
+    docs = spark.createDataFrame([(None, item), (None, "Nothing of it.")], "doc_id long, text string")
+    assert [r.text for r in stages["decontamination"](spark, docs, folder).collect()] == ["Nothing of it."]
