@@ -11,7 +11,9 @@ from canopy.llm.chunk_dedup import repeated_chunks
 from canopy.llm.decontaminate import benchmark_passages
 from canopy.llm.exact_dedup import DigestIndex, exact_duplicates
 from canopy.llm.language import LanguageModel, page_languages
+from canopy.llm.line_dedup import LineIndex, without_repeated_lines
 from canopy.llm.mixing import mix_plan, words_taken
+from canopy.llm.periodic_runs import periodic_runs
 from canopy.llm.quality import QualityModel
 from canopy.llm.simhash import near_duplicates
 from canopy.llm.suffix_dedup import repeated_substrings
@@ -81,6 +83,15 @@ def document_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return _with_digest(repeated_chunks(read_table(spark, folder, "documents")))
 
 
+def document_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of each document that already stand in one with a smaller doc_id."""
+    docs = read_table(spark, folder, "documents")
+    index = LineIndex(spark, work_folder(spark, "line-index"))
+    index.add(docs)
+    return without_repeated_lines(docs, index).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of each document, learnt from three quarters of the labels.
 
@@ -103,3 +114,18 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of each document, learnt from heuristic labellers."""
     docs = read_table(spark, folder, "documents")
     return QualityModel.train(docs).score(docs)
+
+
+def run_summary(docs: DataFrame) -> DataFrame:
+    """For each document its number of periodic runs, the longest one (the first of
+    equal ones), and digests of all runs and of the text without their repeats."""
+    found = periodic_runs(docs)
+    longest = F.get(F.array_sort(F.transform("runs", lambda r: F.struct(
+        (-r["length"]).alias("order"), r["start"].alias("start"), r["period"].alias("period"),
+        r["length"].alias("length")))), F.lit(0))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(
+        F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length",
+        "longest.period", F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))

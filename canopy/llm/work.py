@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from canopy.session import work_folder
 
+#: The smallest number; with its bit set, a hash stands for a missing doc_id.
+NO_ID = -(1 << 63)
+
 
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the cluster's shared work folder and read it back: the
@@ -27,3 +30,8 @@ def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z and nothing else; pure ASCII text takes the faster way."""
     return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(
         F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
+
+
+def document_id() -> Column:
+    """The doc_id; for a missing one, a negative number made from the text."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(whole_text()).bitwiseOR(F.lit(NO_ID)))
