@@ -14,6 +14,7 @@ from canopy.llm.language import LanguageModel, page_languages
 from canopy.llm.line_dedup import LineIndex, without_repeated_lines
 from canopy.llm.mixing import mix_plan, words_taken
 from canopy.llm.periodic_runs import periodic_runs
+from canopy.llm.prefix_trie import list_digests, prefix_trie
 from canopy.llm.quality import QualityModel
 from canopy.llm.simhash import near_duplicates
 from canopy.llm.suffix_dedup import repeated_substrings
@@ -129,3 +130,14 @@ def run_summary(docs: DataFrame) -> DataFrame:
         "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length",
         "longest.period", F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
         F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def shared_beginnings(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every beginning that conversations have, what storing it once would save, and a
+    digest of the conversations that are no longer than it."""
+    trie = prefix_trie(turns, conversations)
+    ending = list_digests(trie.ends, "end_key", "conv_id")
+    return trie.nodes.join(ending, "end_key", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves",
+        F.col("saved_bytes").alias("saved_tokens"),
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
