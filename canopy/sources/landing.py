@@ -65,7 +65,7 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType,
         raise
 
 
-def landing_scan(spark: SparkSession, path: str, schema: T.StructType,
+def landing_scan(spark: SparkSession, path: str, schema: T.StructType | str,
                  fmt: str = "parquet") -> DataFrame:
     """Read the landing folder; a folder not written yet reads as empty."""
     if fmt == "csv":
