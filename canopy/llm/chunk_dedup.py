@@ -73,10 +73,12 @@ def repeated_chunks(docs: DataFrame, reach: int = 12, min_run: int = 64) -> Data
     text, while a short text that stands earlier goes, and a passage of 230 bytes
     or more is found whatever stands around it; up to about 80 bytes at its edges
     share chunks with their surroundings and stay.
-    Returns one row per input row: doc_id, n_bytes, n_removed, n_spans and kept
-    (bytes).  Missing and empty texts have nothing to remove.  Rows with equal
-    doc_id and text count as one document; a missing doc_id comes before all
-    others.  Other columns are not read.
+    Returns one row per input row: doc_id, n_bytes, n_found (all bytes in repeated
+    chunks, in short runs, too), n_removed, n_spans and kept (bytes).  Missing and
+    empty texts have nothing to remove.  Rows with equal doc_id and text count as one
+    document.  A row without doc_id comes before all others, and so does all but
+    one of different texts with one doc_id.  Other columns are not read.
     """
-    chunks = texts_by_id(docs).mapInArrow(lambda batches: _chunks(batches, reach), PLACES)
-    return without_spans(docs, later_places(chunks), min_run)
+    texts = texts_by_id(docs)
+    chunks = texts.select("id", "text").mapInArrow(lambda batches: _chunks(batches, reach), PLACES)
+    return without_spans(texts, later_places(chunks), min_run)

@@ -36,15 +36,16 @@ class DigestIndex:
         """digest, keep_id: one row per distinct text."""
         return self.spark.table(self.table)
 
-    def add(self, batch: DataFrame) -> None:
-        """Append the entries of ``batch`` (digest unique, keep_id) whose digest is new.
+    def add(self, batch: DataFrame) -> DataFrame:
+        """Append the entries of ``batch`` (digest unique, keep_id) whose digest is new, and return them.
 
         A repeated call with the same batch adds nothing.
         """
-        new = batch.select("digest", "keep_id").join(
-            self.entries().select("digest").hint("merge"), "digest", "left_anti")
+        new = saved(batch.select("digest", "keep_id").join(
+            self.entries().select("digest").hint("merge"), "digest", "left_anti"), "new-digests")
         new.repartition(self.buckets, "digest").write.insertInto(self.table)
         self.spark.catalog.refreshTable(self.table)
+        return new
 
 
 def text_digests(docs: DataFrame) -> DataFrame:
@@ -61,16 +62,18 @@ def exact_duplicates(docs: DataFrame, index: DigestIndex) -> DataFrame:
     batch keeps its first representative, so all new copies go.  Returns one
     row per input row: doc_id, digest, keep_id, group_size (copies in this
     batch), kept.  An exact repeat of a row that stays is marked kept too, as
-    its doc_id is the same; rows without doc_id stay only when none of their
-    copies has one.  Other columns are not read.
+    its doc_id is the same; rows without doc_id stay only when the text is new
+    and none of its copies has one.  Other columns are not read.
     """
     digests = saved(text_digests(docs), "digests")
     groups = digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"),
                                            F.count(F.lit(1)).alias("group_size"))
-    index.add(groups)
+    new = index.add(groups).select("digest", F.lit(True).alias("new"))
     # Written out first, so that both sides of the last join are shuffled for it
     # alone: adaptive execution can then split a digest that very many rows share.
-    known = saved(groups.select("digest", "group_size").join(index.entries(), "digest"), "known")
+    known = saved(groups.select("digest", "group_size").join(index.entries(), "digest")
+                  .join(new, "digest", "left"), "known")
     return digests.join(known, "digest").select(
         "doc_id", "digest", "keep_id", "group_size",
-        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"))
+        F.coalesce(F.col("doc_id") == F.col("keep_id"),
+                   F.col("new") & F.col("doc_id").isNull() & F.col("keep_id").isNull(), F.lit(False)).alias("kept"))

@@ -19,8 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from canopy.llm.spans import NO_ID
-from canopy.llm.work import saved, whole_text
+from canopy.llm.work import NO_ID, saved, whole_text
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _PIECES = "array<struct<shard:int,place:long,first:long,words:long>>"
@@ -70,15 +69,18 @@ def _stride(n: int) -> int:
 
 
 def mix_plan(docs: DataFrame, weigh: Callable[[list[str | None]], list[float]], share: float = 1.5,
-             most: float = 2.0, shards: int = 64, block_words: int = 512, seed: int = 7) -> DataFrame:
+             most: float = 2.0, shards: int = 64, block_words: int = 512, seed: int = 7,
+             shard_words: int = 20_000_000) -> DataFrame:
     """Decide which words of each document the mix takes, how often and where to.
 
     ``weigh`` gets the sources in code-point order, the missing one last, and
     returns their weights; ``share`` times all words are shared by them, with
     no source above ``most`` times its words.  Sources of few words are cut
     into smaller blocks than ``block_words``, so that each comes within a
-    fraction of a percent of its target; above 4*10^8 blocks in all, blocks
-    grow instead.  One row per source goes through the Spark driver.
+    fraction of a percent of its target; above some 10^8 blocks in all, blocks
+    grow instead.  One row per source goes through the Spark driver.  Where
+    ``shards`` shards would hold more than ``shard_words`` words each, every one is cut
+    into as many equal ones as it takes, with the same sources.
 
     Returns one row per input row: doc_id, text_hash, source, size (words; a
     missing or empty text has 0), source_size, target (its source's) and pieces,
@@ -95,17 +97,18 @@ def mix_plan(docs: DataFrame, weigh: Callable[[list[str | None]], list[float]],
     sources = sorted((s for s in totals if s is not None)) + [None] * (None in totals)
     sizes = [totals[s][1] for s in sources]
     targets = fill_targets(sizes, weigh(sources), share * sum(sizes), most)
-    coarse = max(block_words, sum(sizes) // 400_000_000)
-    widths = [max(1, min(coarse, n // 500)) for n in sizes]
+    # Numpy's draws take less than 10^9 blocks; at most twice as many as there are get drawn.
+    coarse, fewest = max(block_words, sum(sizes) // 200_000_000), max(1, min(500, 200_000_000 // max(1, len(sizes))))
+    widths = [max(1, min(coarse, n // fewest)) for n in sizes]
+    parts = int(min(share, most) * sum(sizes)) // (shards * shard_words) + 1
     blocks = [-(-n // w) for n, w in zip(sizes, widths)]
     draws = np.array([min(round(t / w), math.ceil(most) * b)
                       for t, w, b in zip(targets, widths, blocks)], dtype=np.int64)
     ends = split_quotas(draws, shards, seed).cumsum(axis=0) if sources else []
     plan = docs.sparkSession.createDataFrame(
         [(totals[s][0], sizes[i], targets[i], widths[i], blocks[i], _stride(blocks[i]),
-          int(draws[i]), [int(x) for x in ends[:, i]]) for i, s in enumerate(sources)],
-        "key string, source_size long, target double, width long, blocks long, stride long, "
-        "draws long, ends array<long>")
+          [int(x) for x in ends[:, i]]) for i, s in enumerate(sources)],
+        "key string, source_size long, target double, width long, blocks long, stride long, ends array<long>")
 
     # Where each document starts on its source's line: sums inside buckets of
     # bounded size, then over the buckets, so a large source takes many tasks.
@@ -129,15 +132,32 @@ def mix_plan(docs: DataFrame, weigh: Callable[[list[str | None]], list[float]],
     epochs = F.array(*[F.lit(e).cast("long") for e in range(math.ceil(most))])
     touched = F.sequence(F.floor(F.col("start") / F.col("width")),
                          F.floor((F.col("start") + F.col("size") - 1) / F.col("width")))
-    drawn = F.filter(F.flatten(F.transform(touched, lambda b: F.transform(
-        epochs, lambda e: piece(b, e)))), lambda p: p["draw"] < F.col("draws"))
-    pieces = F.transform(drawn, lambda p: F.struct(
-        F.size(F.filter("ends", lambda end: end <= p["draw"])).alias("shard"),
-        F.xxhash64("key", p["draw"], F.lit(seed)).alias("place"), p["first"], p["words"]))
+    def dealt_to(draw):
+        """The shard whose stretch of the source's draws holds this one; ``shards`` if none does."""
+        return F.size(F.filter("ends", lambda end: end <= draw))
+
+    def part_of(draw, shard):
+        """The equal part of that stretch."""
+        start = F.when(shard > 0, F.get("ends", shard - 1)).otherwise(F.lit(0))
+        return F.floor((draw - start) * parts / (F.get("ends", shard) - start)) if parts > 1 else F.lit(0)
+
+    drawn = F.transform(F.flatten(F.transform(touched, lambda b: F.transform(epochs, lambda e: piece(b, e)))),
+                        lambda p: F.struct(dealt_to(p["draw"]).alias("shard"), p["draw"].alias("draw"),
+                                           p["first"].alias("first"), p["words"].alias("words")))
+    pieces = F.transform(F.filter(drawn, lambda p: p["shard"] < shards), lambda p: F.struct(
+        p["shard"] * parts + part_of(p["draw"], p["shard"]), F.xxhash64("key", p["draw"], F.lit(seed)).alias("place"),
+        p["first"], p["words"]))
     return placed.select("doc_id", "text_hash", "source", "size", "source_size", "target", F.when(
         F.col("size") > 0, pieces).otherwise(F.array()).cast(_PIECES).alias("pieces"))
 
 
+def words_by_shard(pieces: str = "pieces"):
+    """shard and words: what each shard takes of a document, repeats counted."""
+    shards = F.array_sort(F.array_distinct(f"{pieces}.shard"))
+    return F.transform(shards, lambda s: F.struct(s.alias("shard"), F.aggregate(
+        pieces, F.lit(0).cast("long"), lambda total, p: total + F.when(p["shard"] == s, p["words"]).otherwise(0)).alias("words")))
+
+
 def words_taken(pieces: str = "pieces"):
     """Words of a document that the mix takes, repeats counted."""
     return F.aggregate(pieces, F.lit(0).cast("long"), lambda total, p: total + p["words"])
@@ -166,6 +186,8 @@ def mixed_texts(docs: DataFrame, plan: DataFrame) -> DataFrame:
     out = pa.schema([("shard", pa.int32()), ("place", pa.int64()), ("doc_id", pa.int64()),
                      ("source", pa.string()), ("first", pa.int64()), ("text", pa.string())])
     id_ = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id")
+    plan = saved(plan.select("doc_id", "text_hash", "source", "pieces"), "mix-plan")
+    shards = plan.agg(F.max(F.array_max("pieces.shard"))).first()[0] or 0
     # Equal rows are planned one by one, but cut together from one of them.
     taken = (plan.where(F.size("pieces") > 0).groupBy(id_, "text_hash")
              .agg(F.collect_list(F.struct("source", "pieces")).alias("taken")))
@@ -174,4 +196,4 @@ def mixed_texts(docs: DataFrame, plan: DataFrame) -> DataFrame:
     pieces = (texts.join(taken, ["id", "text_hash"]).withColumn("copy", copy).where("copy = 1")
               .select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "text", "taken")
               .mapInArrow(cut, "shard int, place long, doc_id long, source string, first long, text string"))
-    return pieces.repartition("shard").sortWithinPartitions("shard", "place", "doc_id", "first")
+    return pieces.repartitionById(shards + 1, F.col("shard").cast("int")).sortWithinPartitions("shard", "place", "doc_id", "first")

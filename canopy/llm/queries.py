@@ -12,7 +12,7 @@ from canopy.llm.decontaminate import benchmark_passages
 from canopy.llm.exact_dedup import DigestIndex, exact_duplicates
 from canopy.llm.language import LanguageModel, page_languages
 from canopy.llm.line_dedup import LineIndex, without_repeated_lines
-from canopy.llm.mixing import mix_plan, words_taken
+from canopy.llm.mixing import mix_plan, words_by_shard, words_taken
 from canopy.llm.periodic_runs import periodic_runs
 from canopy.llm.prefix_trie import list_digests, prefix_trie
 from canopy.llm.quality import QualityModel
@@ -30,9 +30,10 @@ def cycled_weights(sources: list[str | None]) -> list[float]:
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Words of each document that a mix of 1.5 times the collection takes."""
+    """Words of each document that a mix of 1.5 times the collection takes, in all and by shard."""
     plan = mix_plan(read_table(spark, folder, "documents"), cycled_weights, share=1.5, most=2.0)
-    return plan.select("doc_id", "size", "source_size", "target", words_taken().alias("taken"))
+    return plan.withColumn("by_shard", words_by_shard()).select(
+        "doc_id", "size", "source_size", "target", words_taken("by_shard").alias("taken"), "by_shard")
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:

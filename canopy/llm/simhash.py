@@ -175,8 +175,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Dat
     prints = saved(fingerprints(docs, shingle), "fingerprints")
     distinct = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "prints")
     roots = connected_components(close_links(distinct.select("fingerprint"), max_bits))
-    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left") \
-        .withColumn("root", F.coalesce("root", "fingerprint"))
-    named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return prints.join(rooted.join(named, "root").select("fingerprint", "component_id"),
-                       "fingerprint").select("doc_id", "fingerprint", "component_id")
+    rooted = saved(distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+                   .withColumn("root", F.coalesce("root", "fingerprint")), "roots")
+    # Written out before each join, so that a group with very many rows can be split over tasks.
+    named = saved(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "groups")
+    members = saved(rooted.join(named, "root").select("fingerprint", "component_id"), "members")
+    return prints.join(members, "fingerprint").select("doc_id", "fingerprint", "component_id")

@@ -9,19 +9,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from canopy.llm.work import whole_text
-
-#: Stands for a missing doc_id in joins: it comes before all others.
-NO_ID = -(1 << 63)
+from canopy.llm.work import NO_ID, document_id, saved, whole_text
 
 #: What ``placed`` returns: the digest of a span's bytes and its place.
 PLACES = "high long, low long, id long, start int, end int, again boolean"
 
 
 def texts_by_id(docs: DataFrame) -> DataFrame:
-    """id (doc_id, a missing one as the smallest number) and text as UTF-8 bytes."""
-    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"),
+    """id, doc_id and text (UTF-8 bytes), where rows with one id have one text.
+
+    The id is the doc_id.  A missing one is a negative number made from the text.
+    Where one doc_id has several texts, one of them keeps it and the others
+    get such numbers, too, so that nothing found in one text is cut out of another.
+    """
+    rows = docs.select(document_id().alias("id"), F.col("doc_id").cast("long").alias("doc_id"),
                        whole_text().cast("binary").alias("text"))
+    digest = F.xxhash64("text")
+    shared = rows.groupBy("id").agg(F.min(digest).alias("first"), F.max(digest).alias("last")) \
+        .where("first < last").select("id", "first")
+    if shared.isEmpty():
+        return rows
+    own = F.when(digest > F.col("first"), digest.bitwiseOR(F.lit(NO_ID))).otherwise(F.col("id"))
+    return saved(rows.join(shared, "id", "left").select(own.alias("id"), "doc_id", "text"), "texts")
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -67,33 +76,29 @@ def later_places(places: DataFrame) -> DataFrame:
             .select("id", "start", "end"))
 
 
-def without_spans(docs: DataFrame, spans: DataFrame, min_run: int = 1) -> DataFrame:
-    """Remove ``spans`` (id, start, end; they may overlap) from the documents' texts,
+def without_spans(texts: DataFrame, spans: DataFrame, min_run: int = 1) -> DataFrame:
+    """Remove ``spans`` (id, start, end; they may overlap) from ``texts_by_id`` rows,
     but for runs shorter than ``min_run`` bytes that aren't the whole text.
 
-    Returns one row per input row: doc_id, n_bytes, n_removed, n_spans
-    (maximal removed runs) and kept, the remaining bytes joined.
+    Returns one row per input row: doc_id, n_bytes, n_found (bytes in spans),
+    n_removed, n_spans (maximal removed runs) and kept, the remaining bytes joined.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, removed, runs, kept = [], [], [], []
+            counts, kept = [], []
             for text, cuts in zip(batch["text"], batch["spans"]):
                 text, cuts = text.as_py(), cuts.as_py()
-                gone = merged([(s["start"], s["end"]) for s in cuts]) if cuts else []
-                gone = [(a, b) for a, b in gone if b - a >= min(min_run, len(text))]
+                found = merged([(s["start"], s["end"]) for s in cuts]) if cuts else []
+                gone = [(a, b) for a, b in found if b - a >= min(min_run, len(text))]
                 edges = [0, *(x for span in gone for x in span), len(text)]
-                sizes.append(len(text))
-                removed.append(sum(b - a for a, b in gone))
-                runs.append(len(gone))
+                counts.append((len(text), *(sum(b - a for a, b in x) for x in (found, gone)), len(gone)))
                 kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
-            yield pa.record_batch({
-                "id": batch["id"], "n_bytes": pa.array(sizes, pa.int64()),
-                "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(runs, pa.int64()),
-                "kept": pa.array(kept, pa.binary())})
+            names = ("n_bytes", "n_found", "n_removed", "n_spans")
+            yield pa.record_batch({"doc_id": batch["doc_id"],
+                                   **{n: pa.array(x, pa.int64()) for n, x in zip(names, zip(*counts) if counts else [()] * 4)},
+                                   "kept": pa.array(kept, pa.binary())})
 
     by_id = spans.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     # Joined as in other steps on ``texts_by_id``, so that Spark shuffles the texts once for all.
-    found = texts_by_id(docs).join(by_id, "id", "left").mapInArrow(
-        cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
-    return found.select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"),
-                        "n_bytes", "n_removed", "n_spans", "kept")
+    return texts.join(by_id, "id", "left").mapInArrow(
+        cut, "doc_id long, n_bytes long, n_found long, n_removed long, n_spans long, kept binary")

@@ -294,22 +294,23 @@ def repeated_anchors(texts: DataFrame, length: int, crowd: int) -> tuple[DataFra
     def by_id(chosen: DataFrame) -> DataFrame:
         return chosen.groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
 
-    # At most one in ``crowd`` segments has an anchor of its own here.
     common = repeated.where("common").select("anchor").distinct()
     if common.isEmpty():
         return by_id(repeated), None
-    common = F.broadcast(common)
+    # At most one in ``crowd`` segments has an anchor of its own here, but their number grows
+    # with the texts.  Written out, so that an anchor of very many documents can be split.
+    common = saved(common, "common-anchors")
     return (by_id(repeated.join(common, "anchor", "left_anti")),
             by_id(repeated.join(common, "anchor", "left_semi")))
 
 
-def repeated_spans(docs: DataFrame, length: int = 100, crowd: int = 5_000) -> DataFrame:
-    """Spans (id, start, end) covered by ``length``-byte strings that also start earlier.
+def repeated_spans(texts: DataFrame, length: int = 100, crowd: int = 5_000) -> DataFrame:
+    """Spans (id, start, end) of ``texts_by_id`` rows that are covered by ``length``-byte
+    strings that also start earlier.
 
     Anchors of more than ``crowd`` segments are not merged, see above."""
-    texts = texts_by_id(docs)
     repeated, common = repeated_anchors(texts, length, crowd)
-    shares = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     runs = texts.join(repeated, "id").mapInArrow(
         lambda batches: _sorted_runs(batches, length, shares), _RUN_SQL)
     spans = (runs.repartition("share").sortWithinPartitions("share")
@@ -325,10 +326,11 @@ def repeated_substrings(docs: DataFrame, length: int = 100) -> DataFrame:
     in a document with a smaller doc_id, or earlier in the same one.
 
     Strings are compared as UTF-8 bytes, on the texts as they came, and never
-    cross documents.  Returns one row per input row: doc_id, n_bytes,
-    n_removed, n_spans and kept (bytes).  Missing texts are empty; texts
-    shorter than ``length`` stay whole.  Rows with equal doc_id and text count
-    as one document; a missing doc_id comes before all others.  Other columns
-    are not read.
+    cross documents.  Returns one row per input row: doc_id, n_bytes, n_found,
+    n_removed (both the same here), n_spans and kept (bytes).  Missing texts are empty;
+    texts shorter than ``length`` stay whole.  Rows with equal doc_id and text count
+    as one document.  A row without doc_id comes before all others, and so
+    does all but one of different texts with one doc_id.  Other columns are not read.
     """
-    return without_spans(docs, repeated_spans(docs, length))
+    texts = texts_by_id(docs)
+    return without_spans(texts, repeated_spans(texts, length))

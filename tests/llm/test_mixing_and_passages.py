@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from canopy.llm.chunk_dedup import chunk_ends, repeated_chunks
-from canopy.llm.mixing import fill_targets, mix_plan, mixed_texts, split_quotas, words_taken
+from canopy.llm.mixing import fill_targets, mix_plan, mixed_texts, split_quotas, words_by_shard, words_taken
 from canopy.llm.spans import merged, texts_by_id, without_spans
 from canopy.llm.suffix_dedup import anchors, front_coded, merge_runs, repeated_anchors, repeated_spans, repeated_substrings
 
@@ -83,6 +83,21 @@ def test_mixed_texts_are_in_order_whatever_the_ids(spark):
     assert any(r.doc_id is None for r in parts)
 
 
+def test_large_shards_are_cut(spark):
+    rows = [(i, " ".join(f"w{i}.{k}" for k in range(200)), "ab"[i % 2]) for i in range(200)]
+    plan = mix_plan(frame(spark, rows), weigh, shards=4, shard_words=1500)
+    parts = plan.select(F.inline("pieces")).groupBy("shard").agg(F.sum("words").alias("n")).collect()
+    words = sum(r.n for r in parts)
+    assert abs(words - 60_000) < 600 and len(parts) == 44 and max(r.n for r in parts) < 1.3 * words / 44
+    taken = plan.select(F.inline(words_by_shard())).groupBy("shard").agg(F.sum("words").alias("n")).collect()
+    assert {(r.shard, r.n) for r in taken} == {(r.shard, r.n) for r in parts}
+
+
+def test_very_many_sources(spark):
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "repeat('w ', 1000) AS text", "concat('s', id) AS source")
+    assert mix_plan(docs, weigh, shards=3).where(F.size("pieces") > 0).count() > 15_000
+
+
 def test_mix_of_nothing(spark):
     assert mix_plan(frame(spark, []), weigh).count() == 0
 
@@ -129,12 +144,42 @@ def test_repeated_substrings(spark):
                repeated_substrings(frame(spark, rows).repartition(partitions)).collect()}
         assert got == want
         for crowd in (1, 8):  # all or some anchors are too common to be merged
-            docs = frame(spark, rows).repartition(partitions)
+            docs = texts_by_id(frame(spark, rows).repartition(partitions))
             got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in
                    without_spans(docs, repeated_spans(docs, 100, crowd)).collect()}
             assert got == want
 
 
+@pytest.mark.parametrize("remove", [repeated_substrings, repeated_chunks])
+def test_missing_and_repeated_ids(spark, remove):
+    """What repeats in one text is never cut out of another with the same doc_id, or with none."""
+    rnd = random.Random(12)
+    say = lambda n: "".join(rnd.choice("etaoin shrdlu") for _ in range(n))
+    passage, clean = say(400), [say(500) for _ in range(6)]
+    rows = [(1, passage, "s"), (None, clean[0], "s"), (None, passage + clean[1], "s"), (None, "short", "s"),
+            (7, clean[2] + passage, "s"), (7, clean[3], "s"), (7, clean[4], "s"), (7, "x", "s"), (8, passage, "s"),
+            (8, passage, "s"), (9, clean[5], "s"), (9, clean[5], "s")]
+    found = remove(frame(spark, rows)).collect()
+    assert len(found) == len(rows)
+    for (i, text, _), want in zip(sorted(rows, key=str), sorted(found, key=lambda r: str((r.doc_id,)))):
+        assert i == want.doc_id
+    kept = sorted(bytes(r.kept).decode() for r in found)
+    whole = sum(passage in text for text in kept)
+    assert whole == 1  # of all copies one stays whole
+    assert all(any(text in k for k in kept) for text in [*clean, "short", "x"])
+    assert {r.n_removed for r in found if r.n_bytes in (1, 5)} == {0}
+
+
+def test_short_repeats_are_reported(spark):
+    rnd = random.Random(2)
+    say = lambda n: "".join(rnd.choice("etaoin shrdlu") for _ in range(n))
+    phrases = [say(60) for _ in range(100)]
+    rows = [(i, say(200) + phrase + say(200), "s") for i, phrase in enumerate(phrases * 2)]
+    found = repeated_chunks(frame(spark, rows)).collect()
+    assert {r.n_removed for r in found} == {0} and {r.n_found for r in found if r.doc_id < 100} == {0}
+    assert sum(r.n_found > 0 for r in found) > 20
+
+
 def test_no_task_merges_an_anchor_of_many_documents(spark):
     rnd = random.Random(3)
     say = lambda n: "".join(rnd.choice("etaoin shrdlu") for _ in range(n))
