@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from canopy.llm.decontaminate import benchmark_passages
@@ -22,20 +22,14 @@ from canopy.llm.mixing import mix_plan, mixed_texts
 from canopy.llm.quality import QualityModel
 from canopy.llm.queries import cycled_weights
 from canopy.llm.simhash import near_duplicates
-from canopy.llm.spans import NO_ID
-from canopy.llm.work import ascii_lower, saved, whole_text
+from canopy.llm.work import ascii_lower, document_id, saved, whole_text
 from canopy.session import work_folder
 from canopy.sources.tables import read_table
 
 
-def _id() -> Column:
-    """The doc_id; for a missing one, a negative number made from the text."""
-    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(whole_text()).bitwiseOR(F.lit(NO_ID)))
-
-
 def _named(docs: DataFrame) -> DataFrame:
     """The documents with an id each."""
-    return docs.withColumn("doc_id", _id())
+    return docs.withColumn("doc_id", document_id())
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -43,7 +37,7 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
     The rejected ids grow with the documents, so they are never broadcast."""
     return docs.join(rejected.select(F.col("doc_id").alias("rejected_id")).hint("merge"),
-                     _id() == F.col("rejected_id"), "left_anti")
+                     document_id() == F.col("rejected_id"), "left_anti")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +51,7 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Keep one document of each exact text: the one with the largest doc_id, a missing
     one only if no copy has any, and one of rows that are repeated whole."""
     found = exact_duplicates(_named(docs), DigestIndex(spark, work_folder(spark, "digest-index")))
-    same = Window.partitionBy(_id(), F.xxhash64(ascii_lower(whole_text()))).orderBy("doc_id")
+    same = Window.partitionBy(document_id(), F.xxhash64(ascii_lower(whole_text()))).orderBy("doc_id")
     return (_without(docs, found.where(~F.col("kept"))).withColumn("copy_number", F.row_number().over(same))
             .where("copy_number = 1").select(*docs.columns))
 
