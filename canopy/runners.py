@@ -619,3 +619,42 @@ def landing_compaction(spark: SparkSession, folder: str) -> DataFrame:
     path = work_folder(spark, "landing_compact")
     trace.compact_landing(_landed(spark, folder), path)
     return spark.read.parquet(path).select(*LANDED_COLUMNS, "landing_day", "copies")
+
+
+def scheduled_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the data path on the first day of each month, each run taking the pages fetched since."""
+    from canopy.plans.runs import DataPath
+    from canopy.session import work_folder
+    path = DataPath(spark, work_folder(spark, "data_path"))
+    for month in range(4, 10):
+        path.run(_pages(spark, folder), datetime(2024, month, 1, tzinfo=timezone.utc))
+    return path.history("trees_remarkable_stats")
+
+
+def daily_report_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Take in the landing days before the last ones, then these one by one, the last one twice."""
+    from pyspark.sql import functions as F
+    from canopy.functions.flags import utc_date
+    from canopy.plans import daily
+    from canopy.session import work_folder
+    landed, path = _landed(spark, folder), work_folder(spark, "daily_sums")
+    day = utc_date("landed_at")
+    late = [r.day for r in landed.select(day.alias("day")).distinct().orderBy(F.desc("day")).limit(2).collect()]
+    daily.take_in(landed.where(~day.isin(late)) if late else landed, path)
+    for d in (*late, *late[:1]):
+        daily.take_in(landed.where(day == F.lit(d)), path)
+    return daily.all_reports(daily.current_reports(spark, path))
+
+
+def sql_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish two report runs, each made twice, to an in-process database and read the panels from it."""
+    import uuid
+    from pyspark.sql import functions as F
+    from canopy.plans import dashboard
+    url = f"jdbc:derby:memory:canopy_{uuid.uuid4().hex[:12]};create=true"
+    landed = _landed(spark, folder)
+    for month in (6, 9):
+        run_ts = datetime(2024, month, 1, tzinfo=timezone.utc)
+        for _ in range(2):
+            dashboard.publish_run(landed.where(F.col("landed_at") < F.lit(run_ts)), run_ts, url)
+    return dashboard.panel_rows(spark, url)
