@@ -247,14 +247,15 @@ def encode_records(landed: DataFrame) -> DataFrame:
 def history_backfill(landed: DataFrame, path: str) -> None:
     """Write the daily cumulative district history, one partition per day."""
     from canopy.plans.landed import history_backfill_rows
-    (history_backfill_rows(landed).write.mode("overwrite")
+    # A day's rows come together first, so that not every task writes a file for every day.
+    (history_backfill_rows(landed).hint("rebalance", "snapshot_day").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_day").parquet(path))
 
 
 def species_history_backfill(landed: DataFrame, path: str) -> None:
     """Write the daily top-species history, one partition per day."""
     from canopy.plans.landed import species_history_rows
-    (species_history_rows(landed).write.mode("overwrite")
+    (species_history_rows(landed).hint("rebalance", "snapshot_day").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_day").parquet(path))
 
 

@@ -3,9 +3,9 @@
 The default landing format is Parquet.  CSV with a header per part file
 is supported for readers that expect it; ``LOSSLESS_CSV`` are the options
 that keep NULL apart from the empty string, keep padding, commas, quotes
-and line breaks, NaN and microsecond timestamps.  NULL is written as ``\\N``; a
-text that starts with a backslash gets a second one in front, so no text reads
-back as NULL.
+and line breaks, NaN and microsecond timestamps.  NULL is written as ``\\N``.  In
+texts a line feed is ``\\n``, a carriage return ``\\r`` and a backslash ``\\b``, so no
+text reads back as NULL, and every record is one line: Spark splits large files.
 """
 
 from __future__ import annotations
@@ -22,19 +22,27 @@ LOSSLESS_CSV_WRITE = {
     "timestampFormat": TIMESTAMP_FORMAT, "emptyValue": '""',
 }
 LOSSLESS_CSV_READ = {
-    "header": "true", "nullValue": "\\N", "escape": '"', "multiLine": "true",
+    "header": "true", "nullValue": "\\N", "escape": '"', "multiLine": "false",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": TIMESTAMP_FORMAT, "emptyValue": "", "mode": "PERMISSIVE",
     "enforceSchema": "false",
 }
 
 
-def _text_columns(df: DataFrame, change) -> DataFrame:
-    """Change the text columns that start with a backslash."""
-    return df.select(*[
-        F.when(F.col(f"`{f.name}`").startswith("\\"), change(F.col(f"`{f.name}`")))
-        .otherwise(F.col(f"`{f.name}`")).alias(f.name)
-        if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`") for f in df.schema])
+#: Characters that would end a line or start an escape, and how they are written; the backslash is read last.
+_ESCAPES = [("\n", "\\n"), ("\r", "\\r"), ("\\", "\\b")]
+
+
+def _text_columns(df: DataFrame, steps: list[tuple[str, str]]) -> DataFrame:
+    """Replace characters in all text columns."""
+    columns = []
+    for f in df.schema:
+        column = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, T.StringType):
+            for old, new in steps:
+                column = F.replace(column, F.lit(old), F.lit(new))
+        columns.append(column.alias(f.name))
+    return df.select(*columns)
 
 
 def landing_append(df: DataFrame, path: str, fmt: str = "parquet",
@@ -45,7 +53,7 @@ def landing_append(df: DataFrame, path: str, fmt: str = "parquet",
 
 def csv_append(df: DataFrame, path: str, options: dict[str, str] | None = None) -> None:
     """Append header CSV part files."""
-    marked = _text_columns(df, lambda c: F.concat(F.lit("\\"), c))
+    marked = _text_columns(df, _ESCAPES[::-1])
     landing_append(marked, path, "csv", {**LOSSLESS_CSV_WRITE, **(options or {})})
 
 
@@ -58,7 +66,7 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType,
     reader = spark.read.schema(schema).options(**{**LOSSLESS_CSV_READ, **(options or {})})
     try:
         return _text_columns(reader.option("pathGlobFilter", "part-*.csv").csv(path),
-                             lambda c: F.substring(c, 2, 2**31 - 1))
+                             [(written, read) for read, written in _ESCAPES])
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err):
             return spark.createDataFrame([], schema)
