@@ -12,7 +12,9 @@ from __future__ import annotations
 import string
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import repeat
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,46 +36,93 @@ def words_of(text: bytes) -> list[bytes]:
     return text.translate(_WORD_BYTES).split()
 
 
+def _blocks(numbers: np.ndarray, size: int) -> np.ndarray:
+    """A number for each word (size 1) or pair of neighbouring words (size 2)."""
+    return numbers if size == 1 else (numbers[:-1] << 32) + numbers[1:]
+
+
 class PatternTables:
-    """Shift tables and suffix buckets, one pair for each pattern length."""
+    """Shift tables and suffix buckets, one pair for each pattern length.
+
+    They are sorted arrays: the blocks of all patterns, how far each lets the search jump,
+    and the patterns that end in it, as places in the items' joined words.  Words are
+    numbered; those that no item has are all 0.  ``nbytes`` is some six times the text of
+    the items, and each different word takes about 100 bytes more."""
 
     def __init__(self, items: Iterable[tuple[str | None, bytes]], window: int):
-        patterns: dict[int, dict[tuple, set]] = defaultdict(lambda: defaultdict(set))
+        self.ids: list[str | None] = []
+        self.texts: list[bytes] = []
+        self.starts: list[np.ndarray] = []  # of the words of each text, and its end
+        self.numbers: dict[bytes, int] = {}
+        numbered: dict[int, list[tuple[int, np.ndarray]]] = defaultdict(list)
         for item_id, text in items:
             words = words_of(text)
-            length = min(window, len(words))
-            for i in range(len(words) - length + 1 if words else 0):
-                patterns[length][tuple(words[i:i + length])].add(item_id)
+            if words:
+                for word in words:
+                    self.numbers.setdefault(word, len(self.numbers) + 1)
+                numbered[min(window, len(words))].append((len(self.ids), self._numbered(words)))
+                self.ids.append(item_id)
+                self.texts.append(b" ".join(words))
+                self.starts.append(np.cumsum([0, *(len(w) + 1 for w in words)], dtype=np.int32))
         self.tables = []
-        for length, found in sorted(patterns.items()):
+        for length, found in sorted(numbered.items()):
             block = min(2, length)
-            shifts: dict[tuple, int] = {}
-            buckets: dict[tuple, list] = defaultdict(list)
-            for pattern, ids in found.items():
-                for end in range(block, length + 1):
-                    key = pattern[end - block:end]
-                    shifts[key] = min(shifts.get(key, length), length - end)
-                buckets[pattern[-block:]].append((list(pattern), ids))
-            self.tables.append((length, block, shifts, dict(buckets)))
+            keys, shifts, places = [], [], []
+            for item, words in found:
+                blocks = _blocks(words, block)
+                at = np.arange(len(blocks))
+                # A block ends a pattern, but for the first ones: they stand before the first pattern's end.
+                shift = np.maximum(length - block - at, 0)
+                keys.append(blocks)
+                shifts.append(shift.astype(np.int32))
+                places.append(np.where(shift == 0, item * (1 << 32) + at - (length - block), -1))
+            key, shift, place = map(np.concatenate, (keys, shifts, places))
+            order = np.lexsort((shift, key))
+            key, shift, place = key[order], shift[order], place[order]
+            first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+            # Places of shift 0 come first in each block's stretch.
+            self.tables.append((length, block, key[first], shift[first], np.r_[first, len(key)].astype(np.int64), place))
+
+    def _numbered(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.numbers.get, words, repeat(0)), dtype=np.int64, count=len(words))
+
+    def nbytes(self) -> int:
+        arrays = [x for table in self.tables for x in table[2:]] + self.starts
+        return sum(a.nbytes for a in arrays) + sum(map(len, self.texts))
+
+    def _confirmed(self, words: bytes, length: int, place: int) -> int | None:
+        """The item whose words at ``place`` are these, compared directly."""
+        item, at = place >> 32, place & 0xFFFFFFFF
+        starts = self.starts[item]
+        return item if self.texts[item][starts[at]:starts[at + length] - 1] == words else None
 
     def search(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set]:
         """Occurrences as (start, end) word positions, and the items they come from."""
         spans, items = [], set()
-        for length, block, shifts, buckets in self.tables:
-            furthest = length - block + 1
-            end, n = length, len(words)
-            while end <= n:
-                key = tuple(words[end - block:end])
-                shift = shifts.get(key, furthest)
-                if shift:
-                    end += shift
+        numbers = self._numbered(words)
+        if not numbers.any():
+            return spans, items
+        for length, block, keys, shifts, stretches, places in self.tables:
+            if len(words) < length:
+                continue
+            blocks = _blocks(numbers, block)
+            found = np.minimum(np.searchsorted(keys, blocks), len(keys) - 1)
+            jumps = np.where(keys[found] == blocks, shifts[found], length - block + 1).tolist()
+            at, last = length - block, len(blocks)
+            while at < last:
+                if jump := jumps[at]:
+                    at += jump
                     continue
-                start = end - length
-                for pattern, ids in buckets[key]:
-                    if words[start:end] == pattern:
-                        spans.append((start, end))
-                        items |= ids
-                end += 1
+                start = at - (length - block)
+                text = b" ".join(words[start:start + length])
+                for place in places[stretches[found[at]]:stretches[found[at] + 1]].tolist():
+                    if place < 0:
+                        break
+                    item = self._confirmed(text, length, place)
+                    if item is not None:
+                        spans.append((start, start + length))
+                        items.add(self.ids[item])
+                at += 1
         return spans, items
 
 
