@@ -36,6 +36,8 @@ from canopy.llm.spans import PLACES, later_places, merged, placed, texts_by_id,
 from canopy.llm.work import saved
 
 _ANCHOR = 16
+#: Most common anchors that every task gets a copy of: 8 MB of numbers.
+_SENT_OUT = 1_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -300,6 +302,8 @@ def repeated_anchors(texts: DataFrame, length: int, crowd: int) -> tuple[DataFra
     # At most one in ``crowd`` segments has an anchor of its own here, but their number grows
     # with the texts.  Written out, so that an anchor of very many documents can be split.
     common = saved(common, "common-anchors")
+    if common.count() <= _SENT_OUT:
+        common = F.broadcast(common)
     return (by_id(repeated.join(common, "anchor", "left_anti")),
             by_id(repeated.join(common, "anchor", "left_semi")))
 
