@@ -129,13 +129,24 @@ def test_benchmark_passages(spark, part_bytes):
         assert {p for s in r.spans for p in range(s.start, s.end)} == hit
 
 
-def test_token_counts_match_whole_text_encoding(spark):
+@pytest.mark.parametrize("frequent", [0, 0.02, 2], ids=["all words sent", "some", "none"])
+def test_token_counts_match_whole_text_encoding(spark, frequent):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     rnd = random.Random(2)
     pieces = ["the", " ", "  ", "\n", "▁", "été", "<s>", "</s>", "<unk>", "\U0001f600", "12345", "a", ".", "\t", "​", "x́"]
-    texts = [None, "", " ", "  ", "a ", " a", "▁", "word " * 30_000]
+    texts = [None, "", " ", "  ", "a ", " a", "▁", "word " * 30_000, "長い文章" * 500, "長い文章" * 501]
     texts += ["".join(rnd.choice(pieces) for _ in range(rnd.randrange(30))) for _ in range(400)]
-    got = {r.doc_id: r for r in token_counts(frame(spark, list(enumerate(texts))), path).collect()}
+    got = {r.doc_id: r for r in token_counts(frame(spark, list(enumerate(texts))), path, frequent,
+                                             held_bytes=100).collect()}
     assert {i: got[i].n_tokens for i in got} == {i: len(model.encode(t or "")) for i, t in enumerate(texts)}
     assert all(got[i].n_bytes == len((t or "").encode()) for i, t in enumerate(texts))
+
+
+def test_token_counts_of_odd_rows(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    n = len(sentencepiece.SentencePieceProcessor(model_file=path).encode("rare words"))
+    rows = [(None, "rare words"), (None, None), (1, "rare words"), (1, "rare words"), (1, "")]
+    got = token_counts(frame(spark, rows), path, frequent=2).collect()
+    assert sorted((r.doc_id or 0, r.n_tokens) for r in got) == [(0, 0), (0, n), (1, 0), (1, n), (1, n)]
+    assert token_counts(frame(spark, []), path).collect() == []
