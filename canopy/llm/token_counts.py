@@ -52,6 +52,11 @@ def _slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordB
 
 def _uses(held_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Pre-tokens and their uses, added up over ``held_bytes`` of text at a time."""
+    def table(uses: Counter[bytes]) -> pa.RecordBatch:
+        words = sorted(uses)  # neighbours share their beginnings, which shrinks the shuffled files
+        return pa.record_batch({"pre_token": pa.array(words, pa.binary()),
+                                "uses": pa.array(map(uses.__getitem__, words), pa.int64())})
+
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses: Counter[bytes] = Counter()
         read = 0
@@ -59,11 +64,11 @@ def _uses(held_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
             uses.update(_pre_tokens(text))
             read += len(text)
             if read > held_bytes:
-                yield pa.record_batch({"pre_token": list(uses), "uses": list(uses.values())})
+                yield table(uses)
                 uses.clear()
                 read = 0
         if uses:
-            yield pa.record_batch({"pre_token": list(uses), "uses": list(uses.values())})
+            yield table(uses)
     return add_up
 
 
