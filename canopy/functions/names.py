@@ -85,3 +85,9 @@ def street_of(address: Column) -> Column:
 def is_yes_loose(flag: Column) -> Column:
     """True when the flag, trimmed and ignoring case, is oui."""
     return F.coalesce(F.lower(F.regexp_replace(flag, _OUTER_SPACES, "")) == "oui", F.lit(False))
+
+
+def yes_or_no(flag: Column) -> Column:
+    """True for oui and false for non, trimmed and in any case; NULL for all else."""
+    text = F.lower(F.regexp_replace(flag, _OUTER_SPACES, ""))
+    return F.when(text == "oui", True).when(text == "non", False)

@@ -218,6 +218,11 @@ def current_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return I.current_inventory(_landed(spark, folder))
 
 
+def tree_master(spark: SparkSession, folder: str) -> DataFrame:
+    from canopy.plans import master as M
+    return M.tree_master(_landed(spark, folder))
+
+
 def remarkable_register(spark: SparkSession, folder: str) -> DataFrame:
     from canopy.plans import inventory as I
     return I.remarkable_register(I.current_inventory(_landed(spark, folder)))
@@ -294,6 +299,11 @@ def late_messages(spark: SparkSession, folder: str) -> DataFrame:
     return T.late_messages(_messages(spark, folder))
 
 
+def message_repair(spark: SparkSession, folder: str) -> DataFrame:
+    from canopy.plans import repair
+    return repair.message_repair(_messages(spark, folder))
+
+
 def unlanded_messages(spark: SparkSession, folder: str) -> DataFrame:
     from canopy.plans import topic as T
     return T.unlanded_messages(_messages(spark, folder), _landed(spark, folder))

@@ -8,6 +8,7 @@ from canopy import runners as R
 from canopy.plans import inventory as I
 from canopy.plans import jobs as J
 from canopy.plans import landed as L
+from canopy.plans import master as M
 from canopy.plans import pages as P
 from canopy.plans import reports as Q
 from canopy.plans import series as S
@@ -61,6 +62,7 @@ ORACLES = {
     "history_backfill": L.HISTORY_BACKFILL_SQL,
     "species_history_backfill": L.SPECIES_HISTORY_BACKFILL_SQL,
     "current_inventory": I.CURRENT_INVENTORY_SQL,
+    "tree_master": M.TREE_MASTER_SQL,
     "remarkable_register": I.REMARKABLE_REGISTER_SQL,
     "inventory_merge": I.INVENTORY_MERGE_SQL,
     "tree_change_log": I.TREE_CHANGE_LOG_SQL,
