@@ -27,11 +27,16 @@ def folder(spark, tmp_path_factory):
     for half in (rows[:2], rows[2:]):
         messages = [tuple(r.get(f.name) for f in MESSAGE_SCHEMA) for r in half]
         spark.createDataFrame(messages, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{at}/tree_messages.parquet")
+    for k in range(2):
+        page = (k, 2 * k, 2, start + dt.timedelta(hours=k), 200, json.dumps({"results": [_OAK, _ASH]}))
+        spark.createDataFrame([page], "page_id long, page_offset long, page_limit int, fetched_at timestamp, "
+                              "http_status int, body string").coalesce(1).write.mode("append").parquet(f"{at}/tree_pages.parquet")
     return at
 
 
 @pytest.mark.parametrize("name, columns, want", [
     ("incremental_landing", ["offset", "idbase"], [(0, "1"), (1, "2"), (2, "1"), (3, "1"), (4, None)]),
+    ("incremental_page_ingest", ["source_offset"], [(0,), (1,), (2,), (3,)]),
 ])
 def test_a_table_of_several_files(spark, folder, name, columns, want):
     got = getattr(runners, name)(spark, folder).select(*columns).collect()
