@@ -39,6 +39,7 @@ def folder(spark, tmp_path_factory):
     ("incremental_page_ingest", ["source_offset"], [(0,), (1,), (2,), (3,)]),
     ("streaming_arrivals_hourly", ["messages", "bad_messages"], [(3, 0), (2, 1)]),
     ("streaming_dedup_messages", ["first_offset", "copies"], [(0, 2), (1, 1), (3, 1), (4, 1)]),
+    ("streaming_inventory_upsert", ["idbase", "arrondissement"], [("1", "SUD"), ("2", "SUD")]),
 ])
 def test_a_table_of_several_files(spark, folder, name, columns, want):
     got = getattr(runners, name)(spark, folder).select(*columns).collect()
