@@ -41,6 +41,7 @@ def folder(spark, tmp_path_factory):
     ("streaming_dedup_messages", ["first_offset", "copies"], [(0, 2), (1, 1), (3, 1), (4, 1)]),
     ("streaming_inventory_upsert", ["idbase", "arrondissement"], [("1", "SUD"), ("2", "SUD")]),
     ("streaming_district_counts", ["arrondissement", "total_trees"], [("NORD", 2), ("SUD", 2), (None, 1)]),
+    ("streaming_quarantine", ["partition", "offset"], [(0, 4)]),
 ])
 def test_a_table_of_several_files(spark, folder, name, columns, want):
     got = getattr(runners, name)(spark, folder).select(*columns).collect()
