@@ -42,6 +42,7 @@ def folder(spark, tmp_path_factory):
     ("streaming_inventory_upsert", ["idbase", "arrondissement"], [("1", "SUD"), ("2", "SUD")]),
     ("streaming_district_counts", ["arrondissement", "total_trees"], [("NORD", 2), ("SUD", 2), (None, 1)]),
     ("streaming_quarantine", ["partition", "offset"], [(0, 4)]),
+    ("streaming_top_species", ["espece", "count"], [("robur", 3), ("excelsior", 1), (None, 1)]),
 ])
 def test_a_table_of_several_files(spark, folder, name, columns, want):
     got = getattr(runners, name)(spark, folder).select(*columns).collect()
