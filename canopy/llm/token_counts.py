@@ -131,7 +131,9 @@ def token_counts(docs: DataFrame, model_path: str, frequent: float = 1e-6,
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().cast("binary").alias("text"))
     distinct = (texts.select("text").mapInArrow(_uses(held_bytes), "pre_token binary, uses long")
                 .groupBy("pre_token").agg(F.sum("uses").alias("uses")))
-    pieces = saved(distinct.mapInArrow(_pieces(model), "key binary, uses long, pieces long"), "pieces")
+    # Sorted like the shuffled uses, for the same reason: here for the saved table and the join after it.
+    pieces = saved(distinct.sortWithinPartitions("pre_token").mapInArrow(
+        _pieces(model), "key binary, uses long, pieces long"), "pieces", "zstd")
     all_uses = pieces.agg(F.sum("uses")).first()[0] or 0
     is_frequent = F.col("uses") >= all_uses * frequent
     known = {bytes(r.key): r.pieces for r in pieces.where(is_frequent).select("key", "pieces").toLocalIterator()}
@@ -140,7 +142,7 @@ def token_counts(docs: DataFrame, model_path: str, frequent: float = 1e-6,
     rows = saved(texts.select(F.monotonically_increasing_id().alias("row"), "doc_id",
                               F.octet_length("text").cast("long").alias("n_bytes"), "text")
                  .mapInArrow(_frequencies(known), "row long, doc_id long, n_bytes long, n_known long, "
-                                                  "others array<struct<key: binary, n: bigint>>"), "frequencies")
+                                                  "others array<struct<key: binary, n: bigint>>"), "frequencies", "zstd")
     others = (rows.select("row", F.inline("others")).join(pieces.where(~is_frequent), "key")
               .groupBy("row").agg(F.sum(F.col("n") * F.col("pieces")).alias("n_other")))
     return rows.join(others, "row", "left").select(

@@ -13,11 +13,11 @@ from canopy.session import work_folder
 NO_ID = -(1 << 63)
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Write a table to the cluster's shared work folder and read it back: the
     lineage ends there, and branches that follow read it instead of redoing it."""
     path = f"{work_folder(df.sparkSession, name)}/table"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

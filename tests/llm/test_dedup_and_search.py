@@ -16,6 +16,7 @@ import xxhash
 from canopy.llm.decontaminate import benchmark_passages
 from canopy.llm.exact_dedup import DigestIndex, exact_duplicates
 from canopy.llm.simhash import close_links, near_duplicates, simhash
+from canopy.llm import work
 from canopy.llm.token_counts import token_counts
 from canopy.operators.components import connected_components
 
@@ -150,3 +151,13 @@ def test_token_counts_of_odd_rows(spark):
     got = token_counts(frame(spark, rows), path, frequent=2).collect()
     assert sorted((r.doc_id or 0, r.n_tokens) for r in got) == [(0, 0), (0, n), (1, 0), (1, n), (1, n)]
     assert token_counts(frame(spark, []), path).collect() == []
+
+
+def test_token_counts_save_rare_words_in_little_disk(spark, monkeypatch, tmp_path):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    monkeypatch.setattr(work, "work_folder", lambda _, name: str(tmp_path / name))
+    rnd = random.Random(3)  # made-up words of random letters, each used once
+    texts = [" ".join("".join(rnd.choices("abcdefghijklmnopqrstuvwxyz", k=10)) for _ in range(500)) for _ in range(100)]
+    token_counts(frame(spark, list(enumerate(texts))), path, frequent=2)
+    on_disk = sum(p.stat().st_size for p in tmp_path.rglob("*.parquet") if p.is_file())
+    assert on_disk < 1.7 * sum(map(len, texts)), on_disk / sum(map(len, texts))
